@@ -1,0 +1,135 @@
+"""The Spark shredding and fold against the row-by-row oracle, on whole tables."""
+
+from __future__ import annotations
+
+import decimal
+
+import pyarrow.parquet as pq
+import pytest
+
+from boardwise import schemas
+from boardwise.operators import shred
+from boardwise.plans.warehouse import build_warehouse
+from boardwise.sources.boards import RawTables
+from tests import brute
+
+SCALES = ["sf0.01", "odd"]
+
+
+def _rows(path):
+    return pq.read_table(path).to_pylist()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    return v
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def case(request, spark, data_dir):
+    root = f"{data_dir}/{request.param}"
+    polls = _rows(f"{root}/board_polls.parquet")
+    unique = {}
+    for r in polls:
+        unique.setdefault(r["run_id"], r)
+    parsed = {rid: brute.parse(r) for rid, r in unique.items()}
+    wh = build_warehouse(RawTables(spark, root))
+    return root, unique, parsed, wh
+
+
+def test_error_kinds(spark, case):
+    root, unique, parsed, _ = case
+    got = {r["run_id"]: r["error_kind"] for r in
+           shred.read_boards(RawTables(spark, root).board_polls()).collect()}
+    assert got == {rid: p["error_kind"] for rid, p in parsed.items()}
+
+
+def test_accounting_balances(case):
+    _, unique, parsed, wh = case
+    got = {r["run_id"]: r.asDict() for r in shred.payload_accounting(wh.parsed).collect()}
+    for rid, p in parsed.items():
+        if p["error_kind"]:
+            assert rid not in got
+            continue
+        g = got[rid]
+        assert g["departures_returned"] == p["returned"]
+        assert g["unusable_dropped"] == p["unusable"]
+        assert g["rows_kept"] == len(p["kept"])
+        assert g["duplicates_dropped"] == len(p["usable"]) - len(p["kept"])
+        assert g["alerts_seen"] == p["alerts"]
+        assert g["feed_timestamp_utc"] == p["feed"]
+        assert g["departures_returned"] == g["rows_kept"] + g["duplicates_dropped"] + g["unusable_dropped"]
+
+
+def test_dedupe_sightings(case):
+    _, unique, parsed, wh = case
+    got = {(r["run_id"], r["vehicle_id"], r["scheduled_departure_utc"]): r.asDict()
+           for r in shred.dedupe_sightings(wh.parsed).collect()}
+    want = {}
+    for p in parsed.values():
+        for s in p["kept"]:
+            want[(s["run_id"], s["vehicle_id"], s["scheduled_departure_utc"])] = s
+    assert set(got) == set(want)
+    for k, w in want.items():
+        g = got[k]
+        for c in schemas.SIGHTING_COLUMNS:
+            assert g[c] == w[c], (k, c, g[c], w[c])
+
+
+def test_fold_matches_row_by_row(case):
+    _, unique, parsed, wh = case
+    sightings = [s for rid, p in parsed.items() if brute.accepted(unique[rid], p) for s in p["kept"]]
+    want = brute.fold(sightings)
+    got = {tuple(r[c] for c in schemas.DEPARTURE_KEY): r.asDict() for r in wh.departures.collect()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in schemas.FOLDED_COLUMNS:
+            assert got[k][c] == w[c], (k, c, got[k][c], w[c])
+
+
+def test_ledger_statuses(case):
+    _, unique, parsed, wh = case
+    got = {r["run_id"]: r.asDict() for r in wh.ledger.collect()}
+    assert set(got) == set(unique)
+    for rid, row in unique.items():
+        p = parsed[rid]
+        status = ("running" if row["finished_utc"] is None
+                  else "success" if brute.accepted(row, p) else "failed")
+        assert got[rid]["status"] == status
+        if status == "failed":
+            assert got[rid]["rows_inserted"] == 0 and got[rid]["error_message"]
+        if status == "success":
+            assert got[rid]["rows_inserted"] + got[rid]["rows_updated"] == len(p["kept"])
+    total_inserted = sum(r["rows_inserted"] or 0 for r in got.values() if r["status"] == "success")
+    assert total_inserted == wh.departures.count()
+
+
+def test_station_rows_per_payload(case):
+    _, unique, parsed, wh = case
+    got = {(r["run_id"], r["station_id"]): r.asDict()
+           for r in shred.extract_stations(wh.parsed).collect()}
+    want = {(rid, s["station_id"]): s for rid, p in parsed.items() for s in p["stations"]}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in ("uic_code", "country_code", "name", "standard_name", "latitude", "longitude",
+                  "source_url", "is_hub"):
+            assert _norm(got[k][c]) == w[c], (k, c)
+
+
+def test_vehicle_rows_per_payload(case):
+    _, unique, parsed, wh = case
+    got = {(r["run_id"], r["vehicle_id"]): r.asDict()
+           for r in shred.extract_vehicles(wh.parsed).collect()}
+    want = {(rid, v): row for rid, p in parsed.items() for v, row in p["vehicles"].items()}
+    assert set(got) == set(want)
+    for k, w in want.items():
+        for c in ("short_name", "vehicle_number", "type_raw", "type_code", "service_line", "source_url"):
+            assert got[k][c] == w[c], (k, c)
+
+
+def test_platform_rows_per_payload(case):
+    _, unique, parsed, wh = case
+    got = {(r["run_id"], r["platform_code"]) for r in shred.extract_platforms(wh.parsed).collect()}
+    want = {(rid, pl) for rid, p in parsed.items() if p["origin"] for pl in p["platforms"]}
+    assert got == want

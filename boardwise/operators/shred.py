@@ -50,30 +50,33 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     """Flag each landed poll as an HTTP error, a non-JSON body or non-object JSON.
 
     Adds ``error_kind`` (NULL for a clean poll) and ``_board``, the parsed top of
-    the board for clean polls.  Narrow: one output row per input row.
+    the board for clean polls.  Narrow: one output row per input row.  Each JSON
+    parse is its own projected column, so it runs once per row.
     """
     payload = F.col("payload")
     status = F.col("api_status_code")
-    head = first_char(payload)
     http_error = status.isNull() | (status != 200)
-    board = F.when(
-        ~http_error & (head == "{"),
+    c = polls.withColumn("_head", first_char(payload))
+    c = c.withColumn("_board", F.when(
+        ~http_error & (F.col("_head") == "{"),
         F.from_json(payload, schemas.BOARD_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"}),
-    )
-    # Wrapping the body as a value decides whether non-object text is valid JSON.
-    wrapped = F.from_json(
-        F.concat(F.lit('{"v":'), payload, F.lit("}")),
-        "struct<v:string,_c:string>",
-        {"columnNameOfCorruptRecord": "_c"},
-    )
+    ))
+    # Wrapping the body as a value decides whether non-object text is valid JSON;
+    # only bodies that do not start an object need it.
+    c = c.withColumn("_valid", F.when(
+        ~http_error & payload.isNotNull() & (F.col("_head") != "{") & (F.col("_head") != ""),
+        F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "struct<v:string,_c:string>",
+                    {"columnNameOfCorruptRecord": "_c"})["_c"].isNull(),
+    ))
+    head = F.col("_head")
     error_kind = (
         F.when(http_error, F.lit("http_error"))
         .when(payload.isNull() | (head == ""), F.lit("not_json"))
-        .when(head == "{", F.when(board["_corrupt_record"].isNotNull(), F.lit("not_json")))
-        .when(wrapped["_c"].isNull(), F.lit("not_object"))
+        .when(head == "{", F.when(F.col("_board")["_corrupt_record"].isNotNull(), F.lit("not_json")))
+        .when(F.col("_valid"), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
-    return polls.withColumn("_board", board).withColumn("error_kind", error_kind)
+    return c.withColumn("error_kind", error_kind).drop("_head", "_valid")
 
 
 def read_boards(polls: DataFrame) -> DataFrame:
@@ -188,27 +191,28 @@ def parse_boards(polls: DataFrame) -> DataFrame:
     c = classify_polls(polls)
     board = F.col("_board")
     clean = F.col("error_kind").isNull()
-    origin_info = F.when(
+    c = c.withColumn("_oinfo", F.when(
         clean & (first_char(board["stationinfo"]) == "{"),
         F.from_json(board["stationinfo"], schemas.STATION_JSON),
-    )
-    c = c.withColumn("_origin", F.when(origin_info.isNotNull(), station_row(origin_info)))
+    ))
+    c = c.withColumn("_origin", F.when(F.col("_oinfo").isNotNull(), station_row(F.col("_oinfo"))))
     has_origin = F.col("_origin")["station_id"].isNotNull()
-    deps = F.when(
+    c = c.withColumn("_dep_text", F.when(
         has_origin & (first_char(board["departures"]) == "{"),
-        F.from_json(board["departures"], schemas.DEPARTURES_JSON),
-    )
-    dep_text = deps["departure"]
-    h = first_char(dep_text)
-    elems = (F.when(h == "[", F.from_json(dep_text, "array<string>"))
-             .when(h == "{", F.array(dep_text))
-             .otherwise(F.array().cast("array<string>")))
+        F.from_json(board["departures"], schemas.DEPARTURES_JSON)["departure"],
+    ))
+    c = c.withColumn("_dep_head", first_char(F.col("_dep_text")))
+    dep_text = F.col("_dep_text")
+    h = F.col("_dep_head")
+    c = c.withColumn("_elems", F.when(h == "[", F.from_json(dep_text, "array<string>"))
+                     .when(h == "{", F.array(dep_text))
+                     .otherwise(F.array().cast("array<string>")))
     c = c.select(
         *ENVELOPE_COLUMNS, "error_kind",
         F.when(has_origin, F.col("_origin")).alias("origin"),
         F.when(clean, epoch_to_utc(board["timestamp"])).alias("feed_timestamp_utc"),
         F.transform(
-            F.coalesce(elems, F.array().cast("array<string>")),
+            F.coalesce(F.col("_elems"), F.array().cast("array<string>")),
             lambda e, i: F.struct(
                 i.alias("pos"),
                 (first_char(e) == "{").alias("is_obj"),

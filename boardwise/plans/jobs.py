@@ -23,6 +23,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -120,7 +121,11 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
     if known is not None:
         known = known.where(F.col("batch") != batch).select("run_id").distinct()
         polls = polls.join(known, "run_id", "left_anti")
-    parsed = parse_boards(polls).persist()
+    parsed = parse_boards(polls)
+    # The same parse may already be cached by a warehouse in this session; only a
+    # cache made here is released at the end, or the other holder would lose it.
+    owns_cache = parsed.storageLevel == StorageLevel.NONE
+    parsed = parsed.persist()
     try:
         accepted = parsed.where("accepted")
         sightings = dedupe_sightings(accepted, tz).withColumn(
@@ -157,7 +162,8 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
         return {"batch": batch, "polls": counts["polls"], "accepted": counts["accepted"],
                 "dates": [str(d) for d in dates]}
     finally:
-        parsed.unpersist()
+        if owns_cache:
+            parsed.unpersist()
 
 
 def _refold_dimensions(spark: SparkSession, root: str, vehicle_classes: DataFrame | None) -> None:

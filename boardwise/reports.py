@@ -392,8 +392,13 @@ def departures_ytd(spark: SparkSession, root: str) -> DataFrame:
 # End to end and jobs ----------------------------------------------------------
 
 def hub_reliability_from_raw(spark: SparkSession, root: str) -> DataFrame:
-    """Raw polls straight to the hub leaderboard, with no stored or cached warehouse."""
-    wh = build_warehouse(RawTables(spark, root), persist=False)
+    """Raw polls straight to the hub leaderboard, with no stored warehouse.
+
+    The parsed polls are cached for the length of the query's use: they feed the
+    departures, the hubs and the station rows, and without the cache each branch
+    would re-plan and re-parse them.
+    """
+    wh = build_warehouse(RawTables(spark, root))
     return an.hub_leaderboard(wh.departures, wh.stations)
 
 

@@ -79,6 +79,21 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     return c.withColumn("error_kind", error_kind).drop("_head", "_valid")
 
 
+# What read_boards returns, restated in DuckDB SQL over the landed polls; the
+# tests compare the Spark operator with it.
+READ_BOARDS_SQL = """
+SELECT run_id, trigger_source, invocation_id, requested_station, seen_utc, finished_utc,
+       duration_ms, api_status_code, api_url, payload,
+       CASE WHEN api_status_code IS NULL OR api_status_code <> 200 THEN 'http_error'
+            WHEN payload IS NULL OR NOT json_valid(payload) THEN 'not_json'
+            WHEN json_type(payload::JSON) <> 'OBJECT' THEN 'not_object'
+       END AS error_kind
+FROM (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY landed_utc) AS landing
+      FROM board_polls)
+WHERE landing = 1
+"""
+
+
 def read_boards(polls: DataFrame) -> DataFrame:
     """One row per poll with its envelope and ``error_kind``.
 

@@ -5,4 +5,8 @@ names and recomputes a report independently of the Spark code, so tests can
 compare the two.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from boardwise.operators.shred import READ_BOARDS_SQL
+
+ORACLE_SQL: dict[str, str] = {
+    "read_boards": READ_BOARDS_SQL,
+}

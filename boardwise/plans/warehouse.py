@@ -76,13 +76,16 @@ class Warehouse:
 
 
 def build_warehouse(raw: RawTables, tz: str = DEFAULT_TIMEZONE, persist: bool = True,
-                    accept_all_parsed: bool = False) -> Warehouse:
+                    accept_all_parsed: bool = False, parsed: DataFrame | None = None) -> Warehouse:
     """Compose the warehouse tables from landed inputs.
 
     ``accept_all_parsed`` keeps every clean poll with an origin, including polls
-    the load would reject, which is what an integrity audit inspects.
+    the load would reject, which is what an integrity audit inspects.  ``parsed``
+    reuses polls already parsed from ``raw`` (for instance another warehouse's
+    cached parse) instead of parsing them again.
     """
-    parsed = parse_boards(raw.board_polls())
+    if parsed is None:
+        parsed = parse_boards(raw.board_polls())
     if accept_all_parsed:
         parsed = parsed.withColumn(
             "accepted", F.col("error_kind").isNull() & F.col("origin").isNotNull())

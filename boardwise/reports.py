@@ -169,8 +169,8 @@ def derive_punctuality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     """Violations in the tables a load would write if nothing were rejected."""
-    raw = RawTables(spark, root)
-    wh = build_warehouse(raw, accept_all_parsed=True)
+    loaded = _wh(spark, root)
+    wh = build_warehouse(loaded.raw, accept_all_parsed=True, parsed=loaded.parsed)
     tables = dict(wh.core_tables())
     tables["scheduled_departures"] = _schedule(wh)
     return integrity.check_constraints(tables)

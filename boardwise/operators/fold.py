@@ -113,8 +113,11 @@ def upsert_departures(current: DataFrame, sightings: DataFrame,
 
     Runs listed in ``loaded_runs`` (a ``run_id`` column, normally the ledger's
     successful runs) are skipped, so replaying a run changes nothing.  The batch
-    is folded on its own and merged with one full outer join on the key; every
-    rule composes because the batch's runs come after the state's.
+    is folded on its own and merged with one full outer join on the key. The batch
+    may be older than the state: first and last values come from the side that was
+    seen first and last. Where the runs of both interleave, a column that keeps its
+    last known value takes that of the side seen last; only a fold of all sightings
+    can tell more.
     """
     batch = sightings
     if loaded_runs is not None:
@@ -131,17 +134,27 @@ def upsert_departures(current: DataFrame, sightings: DataFrame,
     in_s = F.col("s.first_seen_run_id").isNotNull()
     in_b = F.col("b.first_seen_run_id").isNotNull()
 
+    def seen(side: str, which: str) -> Column:
+        return F.struct(F.col(f"{side}.{which}_seen_utc"), F.col(f"{side}.{which}_seen_run_id"))
+
+    state_begins = in_s & (~in_b | (seen("s", "first") <= seen("b", "first")))
+    batch_ends = in_b & (~in_s | (seen("b", "last") >= seen("s", "last")))
+
     def state_first(c: str) -> Column:
-        return F.when(in_s, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}"))
+        return F.when(state_begins, F.col(f"s.{c}")).otherwise(F.col(f"b.{c}"))
 
     def batch_last(c: str) -> Column:
-        return F.when(in_b, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}"))
+        return F.when(batch_ends, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}"))
 
     def coalesce_last(c: str) -> Column:
-        return F.coalesce(F.col(f"b.{c}"), F.col(f"s.{c}"))
-
-    occupancy = F.when(~in_s, F.col("b.occupancy")).otherwise(
-        F.coalesce(F.col("b._occupancy_real"), F.col("s.occupancy")))
+        return F.when(batch_ends, F.coalesce(F.col(f"b.{c}"), F.col(f"s.{c}"))).otherwise(
+            F.coalesce(F.col(f"s.{c}"), F.col(f"b.{c}")))
+
+    real_in_state = F.when(F.col("s.occupancy") != "unknown", F.col("s.occupancy"))
+    occupancy = F.coalesce(
+        F.when(batch_ends, F.coalesce("b._occupancy_real", real_in_state)).otherwise(
+            F.coalesce(real_in_state, "b._occupancy_real")),
+        state_first("occupancy"))
     out = joined.select(
         *schemas.DEPARTURE_KEY,
         state_first("scheduled_departure_local").alias("scheduled_departure_local"),

@@ -56,27 +56,30 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     payload = F.col("payload")
     status = F.col("api_status_code")
     http_error = status.isNull() | (status != 200)
-    c = polls.withColumn("_head", first_char(payload))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    # Inside an object, anything after the first value is an error or a second key.
+    wrapped = F.concat(F.lit('{"v":'), payload, F.lit("}"))
+    c = polls.withColumn("_head", first_char(payload)).withColumn(
+        "_single", F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False)))
     c = c.withColumn("_board", F.when(
         ~http_error & (F.col("_head") == "{"),
-        F.from_json(payload, schemas.BOARD_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"}),
+        F.from_json(payload, schemas.BOARD_JSON, {"columnNameOfCorruptRecord": "_corrupt_record", **strict}),
     ))
     # Wrapping the body as a value decides whether non-object text is valid JSON;
     # only bodies that do not start an object need it.
     c = c.withColumn("_valid", F.when(
         ~http_error & payload.isNotNull() & (F.col("_head") != "{") & (F.col("_head") != ""),
-        F.from_json(F.concat(F.lit('{"v":'), payload, F.lit("}")), "struct<v:string,_c:string>",
-                    {"columnNameOfCorruptRecord": "_c"})["_c"].isNull(),
+        F.from_json(wrapped, "struct<v:string,_c:string>", {"columnNameOfCorruptRecord": "_c", **strict})["_c"].isNull(),
     ))
     head = F.col("_head")
     error_kind = (
         F.when(http_error, F.lit("http_error"))
-        .when(payload.isNull() | (head == ""), F.lit("not_json"))
+        .when(payload.isNull() | (head == "") | ~F.col("_single"), F.lit("not_json"))
         .when(head == "{", F.when(F.col("_board")["_corrupt_record"].isNotNull(), F.lit("not_json")))
         .when(F.col("_valid"), F.lit("not_object"))
         .otherwise(F.lit("not_json"))
     )
-    return c.withColumn("error_kind", error_kind).drop("_head", "_valid")
+    return c.withColumn("error_kind", error_kind).drop("_head", "_valid", "_single")
 
 
 # What read_boards returns, restated in DuckDB SQL over the landed polls; the

@@ -278,25 +278,16 @@ def hub_trend(daily: DataFrame) -> DataFrame:
         "pct_on_time_6min", "avg_delay_seconds")
 
 
-# Delay-trajectory classes in the order they are tested: label, column, test
-# ("eq", "gt" or "lt") and threshold.  Anything else held steady.
-TRAJECTORIES = [
-    ("seen once (no revision possible)", "observation_count", "eq", 1),
-    ("deteriorated by 5+ min", "delay_growth_s", "gt", 300),
-    ("deteriorated by 1-5 min", "delay_growth_s", "gt", 60),
-    ("recovered", "delay_growth_s", "lt", -60),
-]
-STEADY = "held steady"
-
-
 def delay_trajectory(departures: DataFrame) -> DataFrame:
     """Departures per delay-trajectory class, cancelled ones included."""
-    tests = {"eq": lambda c, v: c == v, "gt": lambda c, v: c > v, "lt": lambda c, v: c < v}
-    cls = None
-    for label, column, test, value in TRAJECTORIES:
-        cond = tests[test](F.col(column), value)
-        cls = F.when(cond, F.lit(label)) if cls is None else cls.when(cond, F.lit(label))
-    cls = cls.otherwise(F.lit(STEADY))
+    growth = F.col("delay_growth_s")
+    cls = (
+        F.when(F.col("observation_count") == 1, "seen once (no revision possible)")
+        .when(growth > 300, "deteriorated by 5+ min")
+        .when(growth > 60, "deteriorated by 1-5 min")
+        .when(growth < -60, "recovered")
+        .otherwise("held steady")
+    )
     g = departures.groupBy(cls.alias("trajectory")).agg(
         F.count(F.lit(1)).alias("departures"),
         F.sum("delay_first_seen_s").alias("_first"),

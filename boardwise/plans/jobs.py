@@ -35,6 +35,8 @@ from boardwise.operators.derive import derive_punctuality
 from boardwise.operators.fold import fold_departures, upsert_platforms, upsert_stations, upsert_vehicles
 from boardwise.operators.ledger import extend_vehicle_types, run_facts, run_ledger
 from boardwise.operators.shred import dedupe_sightings, extract_platforms, extract_stations, extract_vehicles, parse_boards
+from boardwise.plans.warehouse import build_warehouse
+from boardwise.sources.boards import NoTables
 from boardwise.plans.timetable import expand_timetable, schedule_id, timetable_skips
 
 
@@ -95,13 +97,21 @@ def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
 
 def read_warehouse(spark: SparkSession, root: str) -> StoredWarehouse:
     """Open a warehouse written by :func:`ingest_boards`."""
-    dep = spark.read.parquet(_path(root, "departures")).select(*schemas.DEPARTURE_COLUMNS)
+    def table(name: str) -> DataFrame:
+        """The stored table, or an empty one while no load has had rows for it."""
+        found = _read_or_none(spark, _path(root, name))
+        if found is not None:
+            return found
+        empty = build_warehouse(NoTables(spark), persist=False)
+        return spark.createDataFrame([], empty.table(name).schema)
+
+    dep = table("departures").select(*schemas.DEPARTURE_COLUMNS)
     return StoredWarehouse(
         departures=dep,
-        stations=spark.read.parquet(_path(root, "stations")),
-        vehicles=spark.read.parquet(_path(root, "vehicles")),
-        vehicle_types=spark.read.parquet(_path(root, "vehicle_types")),
-        platforms=spark.read.parquet(_path(root, "platforms")),
+        stations=table("stations"),
+        vehicles=table("vehicles"),
+        vehicle_types=table("vehicle_types"),
+        platforms=table("platforms"),
         ledger=read_ledger(spark, root),
     )
 
@@ -138,6 +148,10 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
                            ("vehicle_rows", extract_vehicles(accepted)),
                            ("platform_rows", extract_platforms(accepted))):
             _write_partitions(rows.withColumn("batch", F.lit(batch)), _path(root, "log", name), ["batch"])
+        loaded = _read_or_none(spark, _path(root, "log", "catalogue_runs"))
+        if station_lists is not None and loaded is not None:
+            loaded = loaded.where(F.col("batch") != batch).select("fetch_id").distinct()
+            station_lists = station_lists.join(loaded, "fetch_id", "left_anti")
         if station_lists is not None:
             cat = parse_station_catalogue(station_lists, spark.createDataFrame([], "station_id string"))
             _write_partitions(cat.withColumn("batch", F.lit(batch)),
@@ -178,8 +192,12 @@ def _refold_dimensions(spark: SparkSession, root: str, vehicle_classes: DataFram
     if vehicle_rows is not None:
         vehicle_rows = vehicle_rows.drop("batch")
         upsert_vehicles(vehicle_rows).write.mode("overwrite").parquet(_path(root, "vehicles"))
-        classes = vehicle_classes if vehicle_classes is not None else spark.createDataFrame(
-            [], schemas.VEHICLE_CLASSES)
+        documented = _path(root, "log", "vehicle_classes")
+        if vehicle_classes is not None:
+            vehicle_classes.write.mode("overwrite").parquet(documented)
+        classes = _read_or_none(spark, documented)  # a load without classes keeps those of earlier ones
+        if classes is None:
+            classes = spark.createDataFrame([], schemas.VEHICLE_CLASSES)
         extend_vehicle_types(classes, vehicle_rows).write.mode("overwrite").parquet(
             _path(root, "vehicle_types"))
     platform_rows = _read_or_none(spark, _path(root, "log", "platform_rows"))

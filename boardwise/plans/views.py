@@ -172,7 +172,7 @@ def vehicle_type_performance(departures: DataFrame, vehicles: DataFrame,
 def minute_boundaries(start: F.Column, end: F.Column) -> F.Column:
     """Minute boundaries crossed from ``start`` to ``end`` (both floored to the minute)."""
     def floor_minute(c: F.Column) -> F.Column:
-        return F.timestamp_add("SECOND", -F.second(c), c)
+        return F.date_trunc("MINUTE", c)
     return F.timestamp_diff("MINUTE", floor_minute(start), floor_minute(end)).cast("bigint")
 
 

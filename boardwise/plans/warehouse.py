@@ -10,7 +10,6 @@ input folder and session so a series of reports reuses the same cached tables.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -36,7 +35,7 @@ from boardwise.operators.shred import (
     extract_vehicles,
     parse_boards,
 )
-from boardwise.sources.boards import RawTables
+from boardwise.sources.boards import RawTables, table_path
 
 
 @dataclass
@@ -115,30 +114,32 @@ def build_warehouse(raw: RawTables, tz: str = DEFAULT_TIMEZONE, persist: bool =
                      parsed, raw, tz)
 
 
-_CACHE: dict[tuple, Warehouse] = {}
+_CACHE: dict[tuple, tuple[list, Warehouse]] = {}
 _LOCK = threading.Lock()
+_INPUTS = ("board_polls", "station_lists", "vehicle_classes")
 
 
-def _stamp(root: str) -> tuple:
-    """File sizes and times under ``root`` so a changed input is never served stale."""
-    out = []
-    if os.path.isdir(root):
-        for name in sorted(os.listdir(root)):
-            path = os.path.join(root, name)
-            try:
-                st = os.stat(path)
-            except OSError:
-                continue
-            out.append((name, st.st_size, st.st_mtime_ns))
-    return tuple(out)
+def _landed_files(spark: SparkSession, root: str) -> list:
+    """Names, sizes and times of the input files, on any storage that Spark reads; their content stays unread."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(
+        [table_path(root, name) for name in _INPUTS])
+    return sorted(files.select("path", "length", "modificationTime").collect())
 
 
 def warehouse_for(spark: SparkSession, root: str, tz: str = DEFAULT_TIMEZONE) -> Warehouse:
-    """The warehouse built from the landed tables under ``root``, cached per session."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(root), tz, _stamp(root))
+    """The warehouse built from the landed tables under ``root``, cached per session.
+
+    When files have landed or changed since, it is built anew and the old one's
+    cached tables are released.
+    """
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), tz)
     with _LOCK:
-        wh = _CACHE.get(key)
-        if wh is None:
+        files = _landed_files(spark, root)
+        known, wh = _CACHE.get(key, (None, None))
+        if known != files:
+            if wh is not None:
+                for table in (wh.parsed, *wh.core_tables().values()):
+                    table.unpersist()
             wh = build_warehouse(RawTables(spark, root), tz)
-            _CACHE[key] = wh
+            _CACHE[key] = files, wh
     return wh

@@ -57,7 +57,7 @@ class RawTables:
         self.root = root
 
     def board_polls(self) -> DataFrame:
-        return spread(read_board_polls(self.spark, table_path(self.root, "board_polls")))
+        return read_board_polls(self.spark, table_path(self.root, "board_polls"))
 
     def station_lists(self) -> DataFrame:
         return read_station_lists(self.spark, table_path(self.root, "station_lists"))
@@ -75,17 +75,20 @@ class RawTables:
         return read_vehicle_classes(self.spark, table_path(self.root, "vehicle_classes"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster's cores when it yields fewer partitions.
+class NoTables(RawTables):
+    """The input tables before anything has landed."""
 
-    A small input stored as one row group is one task, and parsing its JSON
-    would then use one core.  A large input already has more partitions than
-    cores and is returned untouched, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, "")
+
+    def board_polls(self) -> DataFrame:
+        return self.spark.createDataFrame([], schemas.BOARD_POLLS)
+
+    def station_lists(self) -> DataFrame:
+        return self.spark.createDataFrame([], schemas.STATION_LISTS)
+
+    def vehicle_classes(self) -> DataFrame:
+        return self.spark.createDataFrame([], schemas.VEHICLE_CLASSES)
 
 
 def first_char(c) -> F.Column:

@@ -14,17 +14,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardwise import schemas
 from boardwise.plans.jobs import ingest_boards
+from boardwise.sources.boards import read_station_lists
 
 
 def stream_boards(spark: SparkSession, landing: str, root: str, checkpoint: str,
                   vehicle_classes: DataFrame | None = None,
-                  station_lists: DataFrame | None = None,
+                  station_lists: str | None = None,
                   available_now: bool = True, processing_time: str | None = None,
                   max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the stream from ``landing`` into the warehouse at ``root``.
 
     ``available_now`` processes everything landed so far and stops (catch-up
     after downtime); otherwise ``processing_time`` sets the trigger interval.
+    ``station_lists`` is the folder where catalogue fetches land. Every batch looks
+    there again and loads the fetches that the warehouse doesn't have yet.
     """
     reader = spark.readStream.schema(schemas.BOARD_POLLS)
     if max_files_per_trigger:
@@ -33,7 +36,7 @@ def stream_boards(spark: SparkSession, landing: str, root: str, checkpoint: str,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         ingest_boards(spark, batch, root, vehicle_classes=vehicle_classes,
-                      station_lists=station_lists if batch_id == 0 else None,
+                      station_lists=station_lists and read_station_lists(spark, station_lists),
                       batch_id=f"stream-{batch_id}")
 
     writer = polls.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)

@@ -13,9 +13,14 @@ expand into all pairs:
 * Texts with equal shingle sets form one class, and only its smallest id goes on.
 * Under each key the members are first compared with one of them, a different one
   under each key, and confirmed links merge into components.
-* Then only pairs from different components that share a key are compared. Before
-  any text is read, a bound drops the pairs that cannot reach the similarity:
-  shingles that no other candidate has can only be in the union.
+* Then only pairs from different components that share a key are compared, under the
+  smallest key they share.
+
+Before texts are compared, two bounds drop what cannot reach the similarity. A document
+goes if more of its shingles than the similarity allows are in no other candidate. And each
+document has a row of bits that tell whether an odd number of its shingles falls into
+each of ``PARITIES`` buckets. A shingle that only one of two documents has changes one
+bit, so two documents differ in at least as many shingles as bits. No link is lost.
 """
 
 from __future__ import annotations
@@ -33,6 +38,7 @@ from boardwise.llm.words import hash_words, mix, shingles, slices
 
 CHUNKS = 6
 CHUNK = 4
+PARITIES = 512
 _MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
 
 
@@ -49,11 +55,15 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     """
     percent = round(100 * similarity)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sketches = stored(docs.mapInArrow(_sketcher(shingle_words), "id long, n long, digest binary, signature binary"), "sketches")
-    classes = sketches.where("n > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("first"), F.first("n").alias("n"), F.first("signature").alias("signature"))
-
-    keys = classes.mapInArrow(_keys, "key long, id long")
+    sketches = stored(docs.mapInArrow(
+        _sketcher(shingle_words), "id long, n long, digest binary, signature binary, parities array<long>"), "sketches")
+    classes = stored(
+        sketches.where("n > 0 and id is not null").groupBy("digest").agg(
+            F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature"),
+            F.first("parities").alias("parities"))
+        .mapInArrow(_with_keys, "digest binary, id long, n long, parities array<long>, keys array<long>"), "classes")
+
+    keys = classes.select("id", F.explode("keys").alias("key"))
     # id ^ key orders the members of each key differently, so the keys differ in their hubs
     shared = keys.groupBy("key").agg(
         F.count("*").alias("members"), F.min(F.expr("id ^ key")).alias("hub")
@@ -68,12 +78,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         .groupBy("id").agg(F.count("*").alias("own"))
     )
     sizes = stored(
-        classes.select(F.col("first").alias("id"), "n").join(ids, "id", "left_semi")
-        .join(own, "id", "left").fillna(0, ["own"]).where(f"100 * (n - own) >= {percent} * n"), "sizes")
+        classes.drop("digest").join(ids, "id", "left_semi")
+        .join(own, "id", "left").where(f"100 * (n - coalesce(own, 0)) >= {percent} * n").drop("own"), "sizes")
 
-    def possible(a: str, b: str) -> str:
-        return (f"100 * least({a}.n - {a}.own, {b}.n - {b}.own) >= "
-                f"{percent} * greatest({a}.n + {b}.own, {b}.n + {a}.own)")
+    # a similarity of s leaves at most (1 - s) / (1 + s) of both sizes' sum unshared
+    differing = " + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(PARITIES // 64))
+    possible = f"{100 + percent} * ({differing}) <= {100 - percent} * (a.n + b.n)"
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         return stored(
@@ -85,32 +95,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     a, b = sizes.alias("a"), sizes.alias("b")
     to_hub = (
         met.where("id <> hub").select(F.least("id", "hub").alias("x"), F.greatest("id", "hub").alias("y")).distinct()
-        .join(a, F.expr("x = a.id")).join(b, F.expr(f"y = b.id and {possible('a', 'b')}"))
+        .join(a, F.expr("x = a.id")).join(b, F.expr(f"y = b.id and {possible}"))
         .select(F.col("x").alias("a"), F.col("y").alias("b"))
     )
     links = confirmed(to_hub)
     parts = connected_components(links)
 
     labelled = stored(
-        met.select("key", "id").join(sizes, "id")
-        .join(parts.withColumnRenamed("node", "id"), "id", "left")
+        met.select("key", "id").join(sizes.select("id"), "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id")), "labelled")
     counts = labelled.groupBy("key", "component").count()
     homes = counts.groupBy("key").agg(
         F.max_by("component", "count").alias("home"), F.count("*").alias("parts")
     ).where("parts > 1").select("key", "home")
-    open_keys = labelled.join(homes, "key")
+    open_keys = labelled.join(homes, "key").join(sizes, "id")
     across = (
         open_keys.where("component <> home").alias("a").join(
             open_keys.alias("b"),
             F.expr("a.key = b.key and a.component <> b.component and (b.component = b.home or a.id < b.id) and "
-                   + possible("a", "b")))
-        .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+                   f"{possible} and a.key = array_min(array_intersect(a.keys, b.keys))"))
+        .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
     parts = connected_components(links.unionByName(confirmed(across)))
 
-    members = classes.select("digest", "first").join(parts, F.col("first") == F.col("node"), "left").select(
-        "digest", F.coalesce("component", "first").alias("component_id"))
+    members = classes.select("digest", "id").join(parts, F.col("id") == F.col("node"), "left").select(
+        "digest", F.coalesce("component", "id").alias("component_id"))
     return (
         sketches.select("id", "n", "digest").join(members, "digest", "left")
         .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
@@ -134,26 +143,35 @@ def _sketcher(size: int):
                         signature[full, k] = mix(np.minimum.reduceat(sets * m, at)) >> np.uint64(48)
                     digest[full, 0] = np.add.reduceat(sets, at)
                     digest[full, 1] = np.add.reduceat(mix(sets), at)
+                buckets = np.repeat(np.arange(len(n)) * PARITIES, n) + (mix(sets) >> np.uint64(32)).astype(np.int64) % PARITIES
+                odd = (np.bincount(buckets, minlength=len(n) * PARITIES) & 1).astype(np.uint8)
                 yield pa.record_batch({
                     "id": part.column("id"), "n": pa.array(n, pa.int64()),
                     "digest": pa.array([d.tobytes() if f else None for d, f in zip(digest, full)], pa.binary()),
-                    "signature": pa.array([s.tobytes() for s in signature], pa.binary())})
+                    "signature": pa.array([s.tobytes() for s in signature], pa.binary()),
+                    "parities": _lists(np.packbits(odd).view(np.int64), PARITIES // 64)})
     return sketch
 
 
-def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk and each position in it that may differ, a key of the other values."""
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each signature into keys: for each chunk and each position in it that may differ, a hash of the other values."""
     for batch in batches:
-        ids = batch.column("first").to_numpy(zero_copy_only=False)
         values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-        values = values.reshape(len(ids), CHUNKS, CHUNK).astype(np.uint64)
+        values = values.reshape(batch.num_rows, CHUNKS, CHUNK).astype(np.uint64)
+        keys = np.empty((batch.num_rows, CHUNKS, CHUNK), np.uint64)
         for chunk in range(CHUNKS):
             for gap in range(CHUNK):
-                key = np.full(len(ids), chunk * CHUNK + gap, np.uint64)
+                key = np.full(batch.num_rows, chunk * CHUNK + gap, np.uint64)
                 for place in range(CHUNK):
                     if place != gap:
                         key = mix(key * np.uint64(65537) + values[:, chunk, place])
-                yield pa.record_batch({"key": pa.array(key.view(np.int64)), "id": pa.array(ids, pa.int64())})
+                keys[:, chunk, gap] = key
+        yield batch.drop_columns(["signature"]).append_column("keys", _lists(keys.view(np.int64).ravel(), CHUNKS * CHUNK))
+
+
+def _lists(values: np.ndarray, length: int) -> pa.ListArray:
+    """Lists of ``length`` values each."""
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)
 
 
 def _shingle_rows(size: int):

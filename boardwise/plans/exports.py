@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Column and type contract of the reporting snapshot's departures table.
+# Columns and types of the reporting snapshot's tables.
 BI_DEPARTURE_TYPES = {
     "record_id": "string", "station_id": "string", "station_name": "string",
     "station_is_hub": "boolean", "destination_name": "string", "destination_country": "string",
@@ -16,6 +16,35 @@ BI_DEPARTURE_TYPES = {
     "delay_bucket_order": "int", "is_on_time_2min": "boolean", "is_on_time_6min": "boolean",
     "is_canceled": "boolean", "platform_is_normal": "boolean", "is_extra": "boolean",
     "occupancy": "string", "observation_count": "int", "delay_growth_s": "int",
+    "station_latitude": "decimal(9,6)", "station_longitude": "decimal(9,6)", "service_line": "string",
+    "has_left": "boolean", "delay_first_seen_s": "int",
+}
+BI_TYPES = {
+    "departures": BI_DEPARTURE_TYPES,
+    "dates": {
+        "date_key": "date", "year_number": "int", "quarter_number": "int", "month_number": "int",
+        "day_of_month": "int", "day_of_week_iso": "int", "iso_week": "int", "month_name": "string",
+        "month_short": "string", "day_name": "string", "day_short": "string", "year_month": "string",
+        "year_month_sort": "int", "is_weekend": "boolean", "is_capture_day": "boolean",
+    },
+    "hours": {
+        "hour_of_day": "int", "hour_label": "string", "peak_window": "string", "window_sort": "int",
+        "is_sampled": "boolean",
+    },
+    "health": {
+        "station_id": "string", "station_name": "string", "is_hub": "boolean", "last_run_id": "bigint",
+        "last_run_started_utc": "timestamp_ntz", "last_run_status": "string", "last_run_departures": "int",
+        "last_run_inserted": "int", "last_run_updated": "int", "last_run_duration_ms": "int",
+        "minutes_since_last_run": "bigint", "is_stale": "boolean", "failures_last_24h": "bigint",
+        "runs_last_24h": "bigint", "overall_status": "string",
+    },
+    "quality": {
+        "table_name": "string", "row_count": "bigint", "earliest_departure_local": "timestamp_ntz",
+        "latest_departure_local": "timestamp_ntz", "distinct_dates": "bigint", "distinct_stations": "bigint",
+        "platform_unknown": "bigint", "pct_platform_unknown": "double", "destination_missing": "bigint",
+        "occupancy_unknown": "bigint", "pct_occupancy_unknown": "double", "observed_once": "bigint",
+        "avg_observations": "double", "confirmed_departed": "bigint",
+    },
 }
 
 
@@ -25,11 +54,6 @@ def record_id() -> F.Column:
                              F.date_format("scheduled_departure_utc", "yyyy-MM-dd HH:mm:ss")))
 
 
-def bi_departures(wide: DataFrame) -> DataFrame:
-    w = wide.withColumn("record_id", record_id())
-    return w.select(*[F.col(c).cast(t).alias(c) for c, t in BI_DEPARTURE_TYPES.items()])
-
-
 def export_bi_snapshot(tables: dict[str, DataFrame], path: str) -> dict[str, str]:
     """Write the reporting tables under ``path``, replacing the previous snapshot.
 
@@ -40,7 +64,9 @@ def export_bi_snapshot(tables: dict[str, DataFrame], path: str) -> dict[str, str
     """
     out = {}
     for name, df in tables.items():
-        frame = bi_departures(df) if name == "departures" else df
+        if name == "departures":
+            df = df.withColumn("record_id", record_id())
+        frame = df.select(*[F.col(c).cast(t).alias(c) for c, t in BI_TYPES[name].items()])
         target = f"{path.rstrip('/')}/{name}"
         frame.write.mode("overwrite").parquet(target)
         out[name] = target

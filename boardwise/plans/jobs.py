@@ -207,14 +207,18 @@ def _refold_dimensions(spark: SparkSession, root: str, vehicle_classes: DataFram
 
 
 def load_station_catalogue(spark: SparkSession, fetches: DataFrame, root: str,
+                           hubs: DataFrame | None = None,
                            batch_id: str | int | None = None) -> DataFrame:
     """Load catalogue fetches into the station dimension of the warehouse at ``root``.
 
     Failed fetches are recorded in the catalogue run log and add no rows.
-    Hub flags come from the board loads' origin rows.
+    ``hubs`` lists the polled stations in ``station_id``; without it, hub flags come
+    from the board loads' origin rows alone.
     """
     batch = str(batch_id if batch_id is not None else uuid.uuid4().hex)
-    cat = parse_station_catalogue(fetches, spark.createDataFrame([], "station_id string"))
+    if hubs is None:
+        hubs = spark.createDataFrame([], "station_id string")
+    cat = parse_station_catalogue(fetches, hubs)
     _write_partitions(cat.withColumn("batch", F.lit(batch)), _path(root, "log", "catalogue_rows"),
                       ["batch"])
     _write_partitions(catalogue_runs(fetches).withColumn("batch", F.lit(batch)),
@@ -235,7 +239,8 @@ def load_timetable(spark: SparkSession, calls: DataFrame, calendar: DataFrame,
 
     Each requested date's partition is overwritten with exactly its new rows;
     a date with no rows gets a placeholder row that readers drop, so it ends up
-    empty.  Dates not requested keep their rows.  Returns the skip counts.
+    empty.  Dates not requested keep their rows.  Returns the load's counts of
+    skipped calls, which it also adds to the log that :func:`read_timetable_skips` reads.
     """
     rows = expand_timetable(calls, calendar, feed_versions, stations, dates)
     rows = rows.select(schedule_id().alias("schedule_id"), *schemas.SCHEDULE_COLUMNS,
@@ -251,7 +256,19 @@ def load_timetable(spark: SparkSession, calls: DataFrame, calendar: DataFrame,
            "gtfs_trip_id", "feed_version"]],
         F.lit(True).alias(PLACEHOLDER))
     _write_partitions(rows.unionByName(filler), path, ["service_date"])
-    return timetable_skips(calls, calendar, stations, dates)
+    counts = timetable_skips(calls, calendar, stations, dates)
+    counts = spark.createDataFrame([counts.first()], counts.schema)
+    counts.withColumn("loaded_utc", F.current_timestamp()).write.mode("append").parquet(_skips_path(path))
+    return counts
+
+
+def _skips_path(path: str) -> str:
+    return f"{path.rstrip('/')}_skips"
+
+
+def read_timetable_skips(spark: SparkSession, path: str) -> DataFrame:
+    """The counts of skipped calls of each load into the scheduled-departures table at ``path``."""
+    return spark.read.parquet(_skips_path(path))
 
 
 def read_timetable(spark: SparkSession, path: str) -> DataFrame:

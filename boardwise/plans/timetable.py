@@ -49,10 +49,9 @@ def expand_timetable(calls: DataFrame, calendar: DataFrame, feed_versions: DataF
     number) with NULL train numbers equal, and a repeat keeps the greatest
     (service_date, trip id).
     """
-    x = _expanded_calls(calls, calendar, dates)
     ok, uic = _stop_uic(F.col("station_id"))
-    x = x.where(ok).withColumn("_uic", uic)
-    x = x.join(_hub_uic(stations), x["_uic"] == F.col("uic_code"), "inner")
+    at_hubs = calls.where(ok).withColumn("uic_code", uic).join(_hub_uic(stations), "uic_code")
+    x = _expanded_calls(at_hubs, calendar, dates)
     version = feed_versions.agg(F.max("feed_version").alias("feed_version"))
     rows = x.select(
         F.col("hub_station_id").alias("station_id"),

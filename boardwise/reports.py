@@ -412,9 +412,10 @@ def ingest_boards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_station_catalogue(spark: SparkSession, root: str) -> DataFrame:
-    """Station dimension from catalogue fetches alone, hubs flagged from accepted polls."""
+    """Load all catalogue fetches into a fresh warehouse, hubs flagged from accepted polls; return its stations."""
     wh = _wh(spark, root)
-    return cat.load_station_catalogue(wh.raw.station_lists(), wh.hubs())
+    target = scratch_folder(spark, "warehouse")
+    return jobs.load_station_catalogue(spark, wh.raw.station_lists(), target, hubs=wh.hubs())
 
 
 def load_timetable(spark: SparkSession, root: str) -> DataFrame:

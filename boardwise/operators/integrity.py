@@ -1,7 +1,7 @@
 """Integrity audit: key, foreign-key, range and domain violations, one row each.
 
-Every rule is a filter, a keyed aggregate or a left-anti join, so the audit is
-as distributed as the tables it checks.
+Each table is read once for all rules on its rows, after a join for each table it
+refers to, and once for repeated keys, so the audit is as distributed as its tables.
 """
 
 from __future__ import annotations
@@ -40,74 +40,71 @@ def row_key(cols: Sequence[str]) -> F.Column:
     return F.concat_ws("|", *parts)
 
 
-def _violations(df: DataFrame, table: str, rule: str, cond: F.Column | None = None) -> DataFrame:
-    rows = df if cond is None else df.where(cond)
-    return rows.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
+# Columns of a table, the table they refer to, and its columns that must hold them.
+REFERENCES = {
+    "departures": [
+        ("fk_station", ["station_id"], "stations", ["station_id"]),
+        ("fk_station", ["destination_station_id"], "stations", ["station_id"]),
+        ("fk_vehicle", ["vehicle_id"], "vehicles", ["vehicle_id"]),
+        ("fk_run", ["first_seen_run_id"], "ingestion_runs", ["run_id"]),
+        ("fk_run", ["last_seen_run_id"], "ingestion_runs", ["run_id"]),
+        ("fk_platform", ["station_id", "platform_code"], "platforms", ["station_id", "platform_code"]),
+    ],
+    "platforms": [("fk_station", ["station_id"], "stations", ["station_id"])],
+    "vehicles": [("fk_type", ["type_code"], "vehicle_types", ["type_code"])],
+    "scheduled_departures": [("fk_station", ["station_id"], "stations", ["station_id"])],
+}
+
+
+def _outside(c: str, domain: Sequence[str]) -> F.Column:
+    return F.col(c).isNull() | ~F.col(c).isin(*domain)
+
+
+def _row_rules(table: str) -> list[tuple[str, F.Column]]:
+    """The rules that a row breaks by its own values."""
+    rules = [("key_null", F.col(c).isNull()) for c in TABLE_KEYS[table]
+             if (table, c) != ("scheduled_departures", "train_number")]
+    if table == "departures":
+        rules += [("delay_range", ~F.col("delay_seconds").between(schemas.MIN_DELAY_S, schemas.MAX_DELAY_S)),
+                  ("count_positive", F.col("observation_count") < 1)]
+    if table == "ingestion_runs":
+        rules += [("status_domain", _outside("status", RUN_STATUSES)),
+                  ("trigger_domain", _outside("trigger_source", TRIGGER_SOURCES))]
+    if table in ("departures", "stations", "vehicles", "platforms"):
+        rules.append(("seen_order", F.col("last_seen_utc") < F.col("first_seen_utc")))
+    return rules
+
+
+def _broken(tables: dict[str, DataFrame], table: str) -> DataFrame:
+    """The broken rules of each row, from one pass over the table and a join for each reference."""
+    rows, rules = tables[table], _row_rules(table)
+    for i, (rule, cols, parent, parent_cols) in enumerate(REFERENCES.get(table, [])):
+        names = [f"_{i}_{c}" for c in parent_cols]
+        parents = tables[parent].select(*[F.col(c).alias(n) for c, n in zip(parent_cols, names)]).distinct()
+        rows = rows.join(parents, [F.col(c) == F.col(n) for c, n in zip(cols, names)], "left")
+        given = F.lit(True)
+        for c in cols:
+            given = given & F.col(c).isNotNull()
+        rules.append((rule, given & F.col(names[0]).isNull()))
+    broken = F.array_compact(F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules]))
+    return rows.select(F.lit(table).alias("table_name"), F.explode(broken).alias("rule"),
                        row_key(TABLE_KEYS[table]).alias("row_key"))
 
 
-def _key_rules(df: DataFrame, table: str) -> list[DataFrame]:
+def _repeated(rows: DataFrame, table: str) -> DataFrame:
     key = TABLE_KEYS[table]
-    any_null = None
-    for c in key:
-        if table == "scheduled_departures" and c == "train_number":
-            continue
-        cond = F.col(c).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    nulls = _violations(df, table, "key_null", any_null)
-    dups = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return [nulls, _violations(dups, table, "key_duplicate")]
-
-
-def _missing(child: DataFrame, table: str, rule: str, cols: Sequence[str],
-             parent: DataFrame, parent_cols: Sequence[str]) -> DataFrame:
-    p = parent.select(*[F.col(a).alias(b) for a, b in zip(parent_cols, cols)]).distinct()
-    present = F.lit(True)
-    for c in cols:
-        present = present & F.col(c).isNotNull()
-    orphans = child.where(present).join(p, list(cols), "left_anti")
-    return _violations(orphans, table, rule)
+    return rows.groupBy(*key).count().where("count > 1").select(
+        F.lit(table).alias("table_name"), F.lit("key_duplicate").alias("rule"), row_key(key).alias("row_key"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
-    """All violations across the warehouse tables; a clean warehouse gives no rows."""
-    dep = tables["departures"]
-    st = tables["stations"]
-    veh = tables["vehicles"]
-    types = tables["vehicle_types"]
-    plat = tables["platforms"]
-    runs = tables["ingestion_runs"]
-    sched = tables.get("scheduled_departures")
-    parts: list[DataFrame] = []
-    for name, df in tables.items():
-        if df is not None and name in TABLE_KEYS:
-            parts += _key_rules(df, name)
-    parts += [
-        _missing(dep, "departures", "fk_station", ["station_id"], st, ["station_id"]),
-        _missing(dep.select(*schemas.DEPARTURE_KEY, "destination_station_id"), "departures",
-                 "fk_station", ["destination_station_id"], st, ["station_id"]),
-        _missing(plat, "platforms", "fk_station", ["station_id"], st, ["station_id"]),
-        _missing(dep, "departures", "fk_vehicle", ["vehicle_id"], veh, ["vehicle_id"]),
-        _missing(veh, "vehicles", "fk_type", ["type_code"], types, ["type_code"]),
-        _missing(dep, "departures", "fk_run", ["first_seen_run_id"], runs, ["run_id"]),
-        _missing(dep, "departures", "fk_run", ["last_seen_run_id"], runs, ["run_id"]),
-        _missing(dep, "departures", "fk_platform", ["station_id", "platform_code"], plat,
-                 ["station_id", "platform_code"]),
-        _violations(dep, "departures", "delay_range",
-                    ~F.col("delay_seconds").between(schemas.MIN_DELAY_S, schemas.MAX_DELAY_S)),
-        _violations(dep, "departures", "count_positive", F.col("observation_count") < 1),
-        _violations(runs, "ingestion_runs", "status_domain",
-                    F.col("status").isNull() | ~F.col("status").isin(*RUN_STATUSES)),
-        _violations(runs, "ingestion_runs", "trigger_domain",
-                    F.col("trigger_source").isNull() | ~F.col("trigger_source").isin(*TRIGGER_SOURCES)),
-    ]
-    for name, df in (("departures", dep), ("stations", st), ("vehicles", veh), ("platforms", plat)):
-        parts.append(_violations(df, name, "seen_order",
-                                 F.col("last_seen_utc") < F.col("first_seen_utc")))
-    if sched is not None:
-        parts.append(_missing(sched, "scheduled_departures", "fk_station", ["station_id"], st,
-                              ["station_id"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    """All violations across the warehouse tables; a clean warehouse gives no rows.
+
+    ``tables`` holds the tables of ``TABLE_KEYS`` by name; ``scheduled_departures`` may be absent.
+    """
+    out = None
+    for table in TABLE_KEYS:
+        if table in tables:
+            found = _broken(tables, table).unionByName(_repeated(tables[table], table))
+            out = found if out is None else out.unionByName(found)
     return out.distinct()

@@ -200,11 +200,11 @@ def parse_boards(polls: DataFrame) -> DataFrame:
     """Parse every landed poll into per-board arrays and counts, in place.
 
     Output: the envelope, ``error_kind``, ``origin`` (station struct, NULL
-    without an id), ``feed_timestamp_utc``, the arrays ``entries`` (every entry,
-    typed), ``usable``, ``kept`` (one per departure key, the last entry wins),
-    ``board_vehicles`` (last entry per vehicle), ``termini`` (first entry per
-    terminus other than the origin) and ``board_platforms``, the accounting
-    counts, and ``accepted``.
+    without an id), ``feed_timestamp_utc``, the arrays ``usable`` (typed entries),
+    ``kept`` (one per departure key, the last entry wins), ``board_vehicles`` (last
+    entry per vehicle), ``termini`` (first entry per terminus other than the origin)
+    and ``board_platforms``, the accounting counts, and ``accepted``. The payload
+    itself is left out, so that a cached parse doesn't hold it a second time.
     """
     c = classify_polls(polls)
     board = F.col("_board")
@@ -290,7 +290,7 @@ def parse_boards(polls: DataFrame) -> DataFrame:
         (dups + unusable).alias("rows_skipped"),
         (F.col("error_kind").isNull() & origin_id.isNotNull()
          & F.col("finished_utc").isNotNull() & in_range).alias("accepted"),
-    )
+    ).drop("payload", "entries")
 
 
 def _sighting_rows(parsed: DataFrame, array_col: str, tz: str) -> DataFrame:

@@ -150,10 +150,9 @@ def top_destinations(wide: DataFrame, n: int = 15, morning_only: bool = False) -
     if morning_only:
         w = w.where(F.col("departure_hour_local") < 12)
     keys = ["destination_name", "destination_country"]
-    g = w.groupBy(*keys).agg(*additive_cells())
-    hubs = w.groupBy(*keys).agg(F.countDistinct("station_id").alias("served_from_hubs"))
-    services = w.groupBy(*keys).agg(F.countDistinct("vehicle_id").alias("distinct_services"))
-    g = g.join(hubs, keys, "left").join(services, keys, "left")
+    g = w.groupBy(*keys).agg(
+        *additive_cells(), F.countDistinct("station_id").alias("served_from_hubs"),
+        F.countDistinct("vehicle_id").alias("distinct_services"))
     out = g.select(
         *keys, F.col("n").alias("departures"), "served_from_hubs", "distinct_services",
         round_ratio("delay_live_sum", "n_live", 1).alias("avg_delay_seconds"),
@@ -364,9 +363,9 @@ def occupancy_vs_delay(departures: DataFrame) -> DataFrame:
                     pct_on_time_6().alias("pct_on_time_6min"))
 
 
-def network_kpis(wide: DataFrame) -> DataFrame:
+def network_kpis(departures: DataFrame) -> DataFrame:
     """One headline row for the whole network."""
-    g = wide.agg(
+    g = departures.agg(
         *additive_cells(),
         F.countDistinct("station_id").alias("stations_covered"),
         F.countDistinct("vehicle_id").alias("distinct_vehicles"),

@@ -116,14 +116,11 @@ def platform_pressure(departures: DataFrame, stations: DataFrame) -> DataFrame:
     d = departures.withColumn("platform_label", F.coalesce("platform_code", F.lit("unknown")))
     cells = d.groupBy("station_id", "platform_label", "departure_date_local",
                       "departure_hour_local").agg(*additive_cells())
-    days = cells.select("station_id", "platform_label", "departure_date_local").distinct() \
-        .groupBy("station_id", "platform_label").agg(F.count(F.lit(1)).alias("days"))
     g = cells.groupBy("station_id", "platform_label").agg(
-        *merge_cells(), F.max("n").alias("peak"))
+        *merge_cells(), F.max("n").alias("peak"), F.countDistinct("departure_date_local").alias("days"))
     vehicles = d.groupBy("station_id", "platform_label").agg(
         F.countDistinct("vehicle_id").alias("distinct_vehicles"))
-    g = (g.join(days, ["station_id", "platform_label"])
-         .join(vehicles, ["station_id", "platform_label"])
+    g = (g.join(vehicles, ["station_id", "platform_label"])
          .join(_station_names(stations), "station_id", "left"))
     return g.select(
         "station_id", "station_name", "platform_label",

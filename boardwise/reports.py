@@ -327,7 +327,7 @@ def occupancy_vs_delay(spark: SparkSession, root: str) -> DataFrame:
 
 
 def network_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return an.network_kpis(_wide(_wh(spark, root)))
+    return an.network_kpis(_wh(spark, root).departures)
 
 
 def overview_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -394,11 +394,15 @@ def departures_ytd(spark: SparkSession, root: str) -> DataFrame:
 def hub_reliability_from_raw(spark: SparkSession, root: str) -> DataFrame:
     """Raw polls straight to the hub leaderboard, with no stored warehouse.
 
-    The parsed polls are cached for the length of the query's use: they feed the
-    departures, the hubs and the station rows, and without the cache each branch
-    would re-plan and re-parse them.
+    The parsed polls feed the departures, the hubs and the station rows. They are
+    written once to the shared scratch folder and read from there, each branch its own
+    columns, so nothing stays in the executors' memory afterwards.
     """
-    wh = build_warehouse(RawTables(spark, root))
+    raw = RawTables(spark, root)
+    parsed = shred.parse_boards(raw.board_polls())
+    target = scratch_folder(spark, "parsed_boards")
+    parsed.write.parquet(target)
+    wh = build_warehouse(raw, persist=False, parsed=spark.read.schema(parsed.schema).parquet(target))
     return an.hub_leaderboard(wh.departures, wh.stations)
 
 

@@ -11,14 +11,13 @@ from boardwise.llm.stored import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links`` (columns ``a``, ``b``) with the smallest node it can reach.
 
-    Alternates two steps until nothing changes: each node hangs its larger
-    neighbours, then its smaller ones, under the smallest node it knows. Only
-    narrow pairs move, the minima aggregate before the shuffle, and the number of
-    steps grows with the logarithm of the graph's size. Returns ``node`` and
-    ``component``; nodes without links are not in the result.
+    Alternates two steps: each node hangs its larger neighbours, then its smaller
+    ones, under the smallest node it knows. It ends when every node hangs under one
+    node that hangs under none. Only narrow pairs move, the minima aggregate before the
+    shuffle, and the number of steps grows with the logarithm of the graph's size.
+    Returns ``node`` and ``component``; nodes without links are not in the result.
     """
-    edges = stored(_downward(links.select(F.col("a").alias("u"), F.col("b").alias("v"))), "links")
-    before = None
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
@@ -28,11 +27,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = stored(_downward(
             joined.select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(least.select("u", F.col("m").alias("v")))), "links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component")).unionByName(
+        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+            edges.select(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+        unfinished = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+        if unfinished.count() == 0:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
-        before = now
 
 
 def _downward(edges: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
                    f"{possible} and a.key = array_min(array_intersect(a.keys, b.keys))"))
         .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
     )
-    parts = connected_components(links.unionByName(confirmed(across)))
+    found = parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    parts = connected_components(found.unionByName(confirmed(across)))
 
     members = classes.select("digest", "id").join(parts, F.col("id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))

@@ -1,9 +1,13 @@
 """Packing documents into training sequences, each next to lexically related ones.
 
-Every task indexes its documents in shards, each with an inverted index of token ids
-that ranks by BM25. A sequence starts with a seed document; its best unused neighbours fill the window. What doesn't fit any more
-starts the next sequence, so no window has padding. The last tokens of a task are cut
-into sequences of power-of-two lengths, which need none either. Nothing is shuffled.
+All documents are first sorted by their rarest tokens that other documents have too, so
+that related ones follow each other wherever they came from. Where many share the rarest
+token, the next ones tell them apart. Every task then indexes its documents in shards, each
+with an inverted index of token ids that ranks by BM25; document frequencies and the mean
+length are those of all documents. A sequence starts with a seed document; its best unused
+neighbours fill the window. What doesn't fit any more starts the next sequence, so no window
+has padding. The last tokens of a task are cut into sequences of power-of-two lengths, which
+need none either.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +25,13 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
+
+from boardwise.llm.stored import stored
 
 SHARD_DOCUMENTS = 512
 SHARD_TOKENS = 4_000_000
+ROUTE_TERMS = 6
 
 
 #: How the byte-level vocabulary splits text into pieces before merging bytes.
@@ -71,22 +80,39 @@ class _Known(dict):
         return ids
 
 
+@dataclass
+class Corpus:
+    """What BM25 needs to know of all documents: their number and mean length, and how many have each token id."""
+
+    size: int
+    mean_length: float
+    spread: np.ndarray
+
+    def route(self, doc: np.ndarray) -> list[int]:
+        """The rarest token ids of a document that others have too, the rarest first."""
+        terms = np.unique(doc)
+        spread = self.spread[terms]
+        terms, spread = terms[spread > 1], spread[spread > 1]
+        return terms[np.argsort(spread, kind="stable")[:ROUTE_TERMS]].tolist()
+
+
 class Index:
     """A BM25 inverted index over the token ids of one shard."""
 
-    def __init__(self, docs: list[np.ndarray], k1: float = 1.2, b: float = 0.75) -> None:
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus, k1: float = 1.2, b: float = 0.75) -> None:
         own = [np.unique(d, return_counts=True) for d in docs]
         terms = np.concatenate([t for t, _ in own])
         counts = np.concatenate([c for _, c in own])
         self.bounds = np.cumsum([0, *(len(t) for t, _ in own)])
         lengths = np.array([len(d) for d in docs], np.float64)
         doc = np.repeat(np.arange(len(docs)), np.diff(self.bounds))
-        _, number, spread = np.unique(terms, return_inverse=True, return_counts=True)
-        rarity = np.log((len(docs) - spread + 0.5) / (spread + 0.5))
-        weight = rarity[number] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[doc] / max(lengths.mean(), 1)))
+        own_terms, number, here = np.unique(terms, return_inverse=True, return_counts=True)
+        spread = corpus.spread[own_terms]
+        rarity = np.log((corpus.size - spread + 0.5) / (spread + 0.5))
+        weight = rarity[number] * counts * (k1 + 1) / (counts + k1 * (1 - b + b * lengths[doc] / corpus.mean_length))
         order = np.argsort(number, kind="stable")
         self.docs, self.weights = doc[order], weight[order].astype(np.float32)
-        self.starts = np.concatenate([[0], np.cumsum(spread)])
+        self.starts = np.concatenate([[0], np.cumsum(here)])
         self.terms = number
         self.useful = rarity > 0  # a term that most documents have tells nothing
         self.size = len(docs)
@@ -101,9 +127,9 @@ class Index:
         return np.bincount(self.docs[places], self.weights[places], self.size)
 
 
-def related_order(docs: list[np.ndarray], window: int, filled: int = 0) -> Iterator[int]:
+def related_order(docs: list[np.ndarray], corpus: Corpus, window: int, filled: int = 0) -> Iterator[int]:
     """Every document once, in the order in which a stream of full windows takes them."""
-    index, unused, ranked = Index(docs), np.ones(len(docs), bool), iter(())
+    index, unused, ranked = Index(docs, corpus), np.ones(len(docs), bool), iter(())
     current = 0
     for _ in range(len(docs)):
         unused[current] = False
@@ -132,34 +158,74 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     kind = docs.select(id_col).dtypes[0][1]
 
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, row = Encoder(tokenizer), TaskContext.get().partitionId() << 33
+        for batch in batches:
+            tokens = [np.append(encode(t or ""), np.uint32(end_id)).astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
+            yield pa.record_batch([batch.column(0), pa.array(range(row, row + len(tokens)), pa.int64()), pa.array(tokens, pa.binary())],
+                                  names=["id", "row", "tokens"])
+            row += len(tokens)
+
+    encoded = stored(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(tokenize, f"id {kind}, row long, tokens binary"), "tokens")
+    corpus = _corpus(encoded)
+
+    @arrow_udf("array<int>")
+    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([corpus.route(np.frombuffer(t, "<u4")) for t in batch.to_pylist()], pa.list_(pa.int32()))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(tokenizer)
-        writer = _Writer(window, TaskContext.get().partitionId() << 33)
+        writer = _Writer(corpus, window, TaskContext.get().partitionId() << 33)
         ids, shard, size = [], [], 0
         for batch in batches:
-            for name, text in zip(batch.column(0), batch.column(1).to_pylist()):
+            for name, tokens in zip(batch.column(0), batch.column(1).to_pylist()):
                 ids.append(name)
-                shard.append(np.append(encode(text or ""), np.uint32(end_id)).astype("<u4"))
+                shard.append(np.frombuffer(tokens, "<u4"))
                 size += len(shard[-1])
                 if len(shard) == SHARD_DOCUMENTS or size > SHARD_TOKENS:
                     yield writer.shard(ids, shard, id_col)
                     ids, shard, size = [], [], 0
         yield writer.shard(ids, shard, id_col, last=True)
 
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        pack, f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    # the row's number splits even a large group of equal texts
+    return (
+        encoded.withColumn("route", route("tokens")).repartitionByRange("route", "row").sortWithinPartitions("route", "row")
+        .select("id", "tokens").mapInArrow(
+            pack, f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"))
+
+
+def _corpus(encoded: DataFrame) -> Corpus:
+    """Count all documents, their tokens, and the documents of each token id; the result is as large as the vocabulary."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread, docs, length = np.zeros(1 << 16, np.int64), 0, 0
+        for batch in batches:
+            for tokens in batch.column(0).to_pylist():
+                terms = np.unique(np.frombuffer(tokens, "<u4"))
+                if terms[-1] >= len(spread):
+                    spread = np.append(spread, np.zeros(int(terms[-1]) + 1, np.int64))
+                spread[terms] += 1
+                docs, length = docs + 1, length + len(tokens) // 4
+        terms = np.flatnonzero(spread)
+        yield pa.record_batch({"term": pa.array([-2, -1, *terms.tolist()], pa.int64()), "n": pa.array([docs, length, *spread[terms].tolist()], pa.int64())})
+
+    found = encoded.select("tokens").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    terms, n = found["term"].to_numpy(), found["n"].to_numpy()
+    spread = np.zeros(max(int(terms.max(initial=0)), 0) + 1, np.int64)
+    spread[terms[terms >= 0]] = n[terms >= 0]
+    size, length = int(n[terms == -2].sum()), int(n[terms == -1].sum())
+    return Corpus(size, max(length / max(size, 1), 1.0), spread)
 
 
 class _Writer:
     """Cuts a stream of documents at the ends of windows, and the rest of the task by powers of two."""
 
-    def __init__(self, window: int, first: int) -> None:
-        self.window, self.sequence, self.filled = window, first, 0
+    def __init__(self, corpus: Corpus, window: int, first: int) -> None:
+        self.corpus, self.window, self.sequence, self.filled = corpus, window, first, 0
         self.open: list[list] = []  # the pieces of the sequence that isn't full yet
 
     def shard(self, ids: list, docs: list[np.ndarray], id_col: str, last: bool = False) -> pa.RecordBatch:
         rows: list[list] = []
-        for i in related_order(docs, self.window, self.filled) if docs else ():
+        for i in related_order(docs, self.corpus, self.window, self.filled) if docs else ():
             at = 0
             while at < len(docs[i]):
                 piece = docs[i][at:at + self.window - self.filled]

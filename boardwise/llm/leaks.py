@@ -1,8 +1,7 @@
 """Benchmark items in training documents, also when edited.
 
-Word trigrams of the items that are rare in the corpus are seeds: of every few
-neighbouring trigrams of an item, the one that the fewest documents have. A document
-passage around a seed is joined to the items that share it, and Smith-Waterman
+All word trigrams of the items are seeds, so any that an edited copy still has leads to
+it. A document passage around seeds is joined to the items that share one, and Smith-Waterman
 alignment of the words scores how much of the item it holds.
 """
 
@@ -15,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from boardwise.llm.features import parts
 from boardwise.llm.stored import stored
@@ -45,7 +43,7 @@ def _filter(hashes: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, block: int = 4, id_col: str = "doc_id",
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """The pairs of documents and benchmark items where a passage aligns with the item.
 
@@ -56,21 +54,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, bl
     """
     segments = stored(benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
                       .mapInArrow(_segments, f"item {benchmark.select(item_col).dtypes[0][1]}, segment long, text string, grams array<long>"), "items")
-    grams = segments.select("item", "segment", F.posexplode("grams").alias("place", "gram"))
+    seeds = segments.select("item", "segment", F.explode("grams").alias("gram")).distinct()
     source = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spread = stored(source.select("text").mapInArrow(_counter(_filter(grams)), "gram long, n long")
-                    .groupBy("gram").agg(F.sum("n").alias("n")), "spread")
-    near = Window.partitionBy("item", "segment", F.floor(F.col("place") / block))
-    seeds = stored(
-        grams.join(spread, "gram").withColumn("least", F.min(F.struct("n", "place")).over(near))
-        .where("least.place = place").select("item", "segment", "gram").distinct(), "seeds")
     passages = stored(source.mapInArrow(
         _passages(_filter(seeds)), f"id {source.dtypes[0][1]}, start long, passage string, grams array<long>"), "passages")
     pairs = passages.select("id", "start", F.explode("grams").alias("gram")).join(seeds, "gram").select("id", "start", "item", "segment").distinct()
     scored = (
         pairs.join(passages.drop("grams"), ["id", "start"]).join(segments.drop("grams"), ["item", "segment"])
         .select("id", "item", "passage", "text")
-        .mapInArrow(_align, f"id {source.dtypes[0][1]}, item {segments.dtypes[0][1]}, passage string, score double")
+        .mapInArrow(_aligner(min_score), f"id {source.dtypes[0][1]}, item {segments.dtypes[0][1]}, passage string, score double")
         .where(F.col("score") >= min_score)
     )
     return scored.groupBy(F.col("id").alias(id_col), F.col("item").alias(item_col)).agg(
@@ -93,25 +85,6 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["item", "segment", "text", "grams"])
 
 
-def _counter(packed: np.ndarray):
-    """How many texts of the task have each trigram that the bitmap lets through."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed).view(bool)
-        for batch in batches:
-            found = []
-            for part in parts(batch.column(0)):
-                words = hash_words(part)
-                grams, inside = _trigrams(words)
-                at = np.flatnonzero(inside & wanted[grams >> np.uint64(64 - _BITS)])
-                own = np.searchsorted(words.bounds, at, "right")
-                order = np.lexsort((grams[at], own))
-                g, o = grams[at][order], own[order]
-                found.append(g[np.concatenate([[True], (g[1:] != g[:-1]) | (o[1:] != o[:-1])])[:len(g)]])
-            g, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
-            yield pa.record_batch({"gram": pa.array(g.view(np.int64)), "n": pa.array(n, pa.int64())})
-    return count
-
-
 def _passages(packed: np.ndarray):
     """The text around seeds: an item's length to both sides; long stretches are split with overlap."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,18 +114,25 @@ def _passages(packed: np.ndarray):
     return cut
 
 
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    score = lru_cache(20_000)(alignment)
-    for batch in batches:
-        scores = [score(p, t) for p, t in zip(batch.column("passage").to_pylist(), batch.column("text").to_pylist())]
-        yield pa.record_batch([*batch.select(["id", "item", "passage"]).columns, pa.array(scores, pa.float64())],
-                              names=["id", "item", "passage", "score"])
+def _aligner(least: float):
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = lru_cache(20_000)(alignment)
+        for batch in batches:
+            scores = [score(p, t, least) for p, t in zip(batch.column("passage").to_pylist(), batch.column("text").to_pylist())]
+            yield pa.record_batch([*batch.select(["id", "item", "passage"]).columns, pa.array(scores, pa.float64())],
+                                  names=["id", "item", "passage", "score"])
+    return align
 
 
-def alignment(passage: str, item: str) -> float:
-    """The best local alignment of the words of two texts, over the number of the item's words."""
+def alignment(passage: str, item: str, least: float = 0.0) -> float:
+    """The best local alignment of the words of two texts, over the number of the item's words.
+
+    It is 0 where the texts share too few words to reach ``least``.
+    """
     words = hash_words(pa.array([passage, item]))
     long, short = words.hashes[:words.bounds[1]], words.hashes[words.bounds[1]:]
+    if np.isin(short, long).sum() < least * len(short):
+        return 0.0
     steps = np.arange(len(long) + 1)
     row, best = np.zeros(len(long) + 1, np.int64), 0
     for word in short:

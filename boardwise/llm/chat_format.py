@@ -1,8 +1,9 @@
 """Chat conversations as training text, checked by a grammar round trip.
 
 A turn is rendered as ``<|im_start|>ROLE``, a line break, its text, ``<|im_end|>`` and a line
-break. The rendered text is parsed again and compared with the source. Where a text
-holds control strings and the turns differ, its texts are escaped: a backslash goes
+break. The rendered text is parsed again and compared with the source. The parser takes
+``<|im_start|>`` and ``<|im_end|>`` for control strings wherever they stand, so where a text
+holds one, the turns differ and all texts are escaped: a backslash goes
 between ``<`` and ``|``. Text that already has backslashes there gets one more, and
 the parser takes one away, so every text comes back as it was.
 """
@@ -32,11 +33,10 @@ def _render(turns: Column, form) -> Column:
 
 def parse(formatted: Column) -> Column:
     """The turns of a rendered conversation: ``array<struct<role string, text string>>``."""
-    pieces = F.split(formatted, r"<\|im_end\|>\n")
-    turns = F.slice(pieces, F.lit(1), F.size(pieces) - 1)
+    pieces = F.split(formatted, r"<\|im_(?:start|end)\|>")
+    turns = F.filter(pieces, lambda _, place: place % 2 == 1)  # each turn stands between two control strings
 
-    def turn(piece: Column) -> Column:
-        body = F.substr(piece, F.lit(len(START) + 1))
+    def turn(body: Column) -> Column:
         role = F.substring_index(body, "\n", 1)
         return F.struct(unescape(role).alias("role"), unescape(F.substr(body, F.length(role) + 2)).alias("text"))
 

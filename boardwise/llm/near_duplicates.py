@@ -104,11 +104,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     labelled = stored(
         met.select("key", "id").join(sizes.select("id"), "id").join(parts.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("component", F.coalesce("component", "id")), "labelled")
-    counts = labelled.groupBy("key", "component").count()
-    homes = counts.groupBy("key").agg(
-        F.max_by("component", "count").alias("home"), F.count("*").alias("parts")
-    ).where("parts > 1").select("key", "home")
-    open_keys = labelled.join(homes, "key").join(sizes, "id")
+    open_keys = labelled.join(_homes(labelled.groupBy("key", "component").count()), "key").join(sizes, "id")
     across = (
         open_keys.where("component <> home").alias("a").join(
             open_keys.alias("b"),
@@ -129,6 +125,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     )
 
 
+def _homes(counts: DataFrame) -> DataFrame:
+    """The largest component of each key that has several; of equal ones always the same, as both sides of a join must agree."""
+    return counts.groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("home"), F.count("*").alias("parts")
+    ).where("parts > 1").select("key", "home")
+
+
 def _sketcher(size: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardwise.llm import language, leaks, near_duplicates, packing, private_data, quality, toxicity, web_archive
+from boardwise.llm import byte_pairs, language, leaks, lexical_search, near_duplicates, packing, private_data, quality, source_divergence, toxicity, web_archive
 from boardwise.session import scratch_folder
 
 
@@ -80,3 +80,21 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """All documents as pieces of training sequences of at most 2048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: item_id, rank, doc_id, score."""
+    return lexical_search.search(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def divergent_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence.source_divergence(_table(spark, root, "documents"))
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode each document to token ids and decode these again; digests of both."""
+    encoded = _table(spark, root, "documents").select("doc_id", byte_pairs.encode_text(F.coalesce("text", F.lit(""))).alias("ids"))
+    return encoded.select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decode_text(F.col("ids")), 256).alias("decoded_sha256"))

@@ -67,6 +67,15 @@ def parse_long(c: Column | str) -> Column:
     return F.when(s.rlike(r"^[+-]?[0-9]+$"), s.try_cast("bigint"))
 
 
+def parse_int_clamped(c: Column | str) -> Column:
+    """A stripped optionally signed integer of any length as INT, else NULL; too large a number becomes the nearest INT."""
+    s = strip(c)
+    least, most = F.lit(-(2**31)), F.lit(2**31 - 1)
+    beyond = F.when(s.startswith("-"), least).otherwise(most)
+    value = F.greatest(F.least(F.coalesce(s.try_cast("bigint"), beyond), most), least)
+    return F.when(s.rlike(r"^[+-]?[0-9]+$"), value.cast("int"))
+
+
 def epoch_to_utc(c: Column | str) -> Column:
     """Epoch seconds (as text) to a zone-less UTC timestamp; NULL when out of range."""
     e = parse_long(c)

@@ -9,14 +9,14 @@ from boardwise import schemas
 from boardwise.functions.columns import strip
 from boardwise.operators.fold import upsert_stations
 from boardwise.operators.shred import station_row
-from boardwise.sources.boards import first_char
+from boardwise.sources.boards import STRICT_JSON, first_char, is_one_json_value
 
 
 def _catalogue_docs(fetches: DataFrame) -> DataFrame:
     payload = F.col("payload")
     doc = F.when(
-        (F.col("api_status_code") == 200) & (first_char(payload) == "{"),
-        F.from_json(payload, schemas.CATALOGUE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record"}),
+        (F.col("api_status_code") == 200) & (first_char(payload) == "{") & is_one_json_value(payload),
+        F.from_json(payload, schemas.CATALOGUE_JSON, {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT_JSON}),
     )
     ok = doc.isNotNull() & doc["_corrupt_record"].isNull() & (first_char(doc["station"]) == "[")
     return fetches.select(

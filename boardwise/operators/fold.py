@@ -2,7 +2,8 @@
 
 One public fold serves the departures, stations, vehicles and platforms: it
 groups by a key and applies one rule per column, each rule an ordinary
-aggregate over an ordering struct ``o``.  Every rule is insensitive to exact
+aggregate over an ordering struct ``o``. What it keeps on the way is a state that
+later batches can be merged into, in any order.  Every rule is insensitive to exact
 duplicate rows, so a poll that landed twice folds to the same state as one that
 landed once; the observation count counts distinct runs for the same reason.
 
@@ -14,71 +15,117 @@ more than one departure's sightings.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boardwise import schemas
 
-Rule = Callable[[Column, Column], Column]
+
+@dataclass(frozen=True)
+class Rule:
+    """How a column's current value follows from the rows of its key.
+
+    ``keep`` says what a row adds, given its value and its place in the order; ``merge``
+    puts together what rows, or earlier states, have added; ``value`` reads the result.
+    As merging may be done in any order and again, states of any batches give the value
+    that all their rows give at once.
+    """
+
+    keep: Callable[[Column, Column], Column]
+    merge: Callable[[Column], Column]
+    value: Callable[[Column], Column] = lambda kept: kept
+
+
+def _placed(x: Column, o: Column) -> Column:
+    return F.struct(o.alias("o"), x.alias("x"))
 
 
 def first() -> Rule:
     """Value of the earliest row."""
-    return lambda x, o: F.min_by(x, o)
+    return Rule(_placed, F.min, lambda kept: kept["x"])
 
 
 def last() -> Rule:
     """Value of the latest row, NULL included."""
-    return lambda x, o: F.max_by(x, o)
+    return Rule(_placed, F.max, lambda kept: kept["x"])
 
 
 def last_non_null() -> Rule:
     """Latest non-NULL value, NULL if every row is NULL."""
-    return lambda x, o: F.max_by(x, F.when(x.isNotNull(), o))
+    return Rule(lambda x, o: F.when(x.isNotNull(), _placed(x, o)), F.max, lambda kept: kept["x"])
 
 
 def any_true() -> Rule:
     """Sticky flag: true once any row says so."""
-    return lambda x, o: F.bool_or(x)
+    return Rule(lambda x, o: x, F.bool_or)
 
 
 def smallest() -> Rule:
-    return lambda x, o: F.min(x)
+    return Rule(lambda x, o: x, F.min)
 
 
 def largest() -> Rule:
-    return lambda x, o: F.max(x)
+    return Rule(lambda x, o: x, F.max)
 
 
 def distinct_count() -> Rule:
-    """Number of distinct values (e.g. runs), robust to repeated rows."""
-    return lambda x, o: F.size(F.collect_set(x))
+    """Number of distinct values (e.g. runs), robust to repeated rows and batches: the values themselves are kept."""
+    return Rule(lambda x, o: F.array(x), lambda kept: F.array_distinct(F.flatten(F.collect_list(kept))), F.size)
+
+
+def last_real(unknown: str = "unknown") -> Rule:
+    """Latest value that is neither NULL nor ``unknown``."""
+    return Rule(lambda x, o: F.when(x.isNotNull() & (x != unknown), _placed(x, o)), F.max, lambda kept: kept["x"])
 
 
 def last_real_else_first(unknown: str = "unknown") -> Rule:
     """Latest value that is neither NULL nor ``unknown``; else the first row's value."""
-    return lambda x, o: F.coalesce(
-        F.max_by(x, F.when(x.isNotNull() & (x != unknown), o)), F.min_by(x, o))
+    real, start = last_real(unknown), first()
+    return Rule(
+        lambda x, o: F.struct(real.keep(x, o).alias("real"), start.keep(x, o).alias("first")),
+        lambda kept: F.struct(F.max(kept["real"]).alias("real"), F.min(kept["first"]).alias("first")),
+        lambda kept: F.coalesce(kept["real"]["x"], kept["first"]["x"]))
+
 
+Rules = dict[str, tuple[str, Rule]]
 
-def fold(rows: DataFrame, key: Sequence[str], order: Sequence[str],
-         rules: dict[str, tuple[str, Rule]]) -> DataFrame:
-    """Group ``rows`` by ``key`` and compute each output column by its rule.
+
+def fold_state(rows: DataFrame, key: Sequence[str], order: Sequence[str], rules: Rules) -> DataFrame:
+    """One state row per ``key``: for each output column what its rule keeps, with the time it comes from.
 
     ``rules`` maps an output name to ``(input column, rule)``; ``order`` names the
     columns of the ordering struct, compared left to right.
     """
     o = F.struct(*[F.col(c) for c in order])
-    aggs = [rule(F.col(src), o).alias(name) for name, (src, rule) in rules.items()]
-    return rows.groupBy(*key).agg(*aggs)
+    kept = rows.select(*key, *[rule.keep(F.col(src), o).alias(f"_{name}") for name, (src, rule) in rules.items()])
+    return kept.groupBy(*key).agg(*[rule.merge(F.col(f"_{name}")).alias(name) for name, (_, rule) in rules.items()])
+
+
+def merge_states(older: DataFrame | None, newer: DataFrame, key: Sequence[str], rules: Rules) -> DataFrame:
+    """The state of two sets of rows that were folded apart; they may overlap and interleave in time."""
+    if older is None:
+        return newer
+    both = older.select(newer.columns).unionByName(newer)
+    return both.groupBy(*key).agg(*[rule.merge(F.col(name)).alias(name) for name, (_, rule) in rules.items()])
+
+
+def state_values(state: DataFrame, key: Sequence[str], rules: Rules) -> DataFrame:
+    """The current value of each column from a state."""
+    return state.select(*key, *[rule.value(F.col(name)).alias(name) for name, (_, rule) in rules.items()])
+
+
+def fold(rows: DataFrame, key: Sequence[str], order: Sequence[str], rules: Rules) -> DataFrame:
+    """Group ``rows`` by ``key`` and compute each output column by its rule."""
+    return state_values(fold_state(rows, key, order, rules), key, rules)
 
 
 # Departures ---------------------------------------------------------------
 
 DEPARTURE_ORDER = ["seen_utc", "run_id"]
 
-DEPARTURE_RULES: dict[str, tuple[str, Rule]] = {
+DEPARTURE_RULES: Rules = {
     "scheduled_departure_local": ("scheduled_departure_local", first()),
     "destination_station_id": ("destination_station_id", last_non_null()),
     "platform_code": ("platform_code", last_non_null()),
@@ -100,11 +147,7 @@ DEPARTURE_RULES: dict[str, tuple[str, Rule]] = {
 
 def fold_departures(sightings: DataFrame) -> DataFrame:
     """One current-state row per departure key from its de-duplicated sightings."""
-    out = fold(sightings, schemas.DEPARTURE_KEY, DEPARTURE_ORDER, DEPARTURE_RULES)
-    return out.select(
-        *[F.col(c) for c in schemas.FOLDED_COLUMNS if c != "observation_count"],
-        F.col("observation_count").cast("int").alias("observation_count"),
-    ).select(*schemas.FOLDED_COLUMNS)
+    return fold(sightings, schemas.DEPARTURE_KEY, DEPARTURE_ORDER, DEPARTURE_RULES).select(*schemas.FOLDED_COLUMNS)
 
 
 def upsert_departures(current: DataFrame, sightings: DataFrame,
@@ -123,10 +166,7 @@ def upsert_departures(current: DataFrame, sightings: DataFrame,
     if loaded_runs is not None:
         batch = batch.join(loaded_runs.select("run_id").distinct(), "run_id", "left_anti")
     rules = dict(DEPARTURE_RULES)
-    rules["_occupancy_real"] = (
-        "occupancy",
-        lambda x, o: F.max_by(x, F.when(x.isNotNull() & (x != "unknown"), o)),
-    )
+    rules["_occupancy_real"] = ("occupancy", last_real())
     b = fold(batch, schemas.DEPARTURE_KEY, DEPARTURE_ORDER, rules)
     s = current.alias("s")
     b = b.alias("b")
@@ -197,7 +237,9 @@ def merge_actions(departures: DataFrame, accounting: DataFrame) -> DataFrame:
 
 # Dimensions ---------------------------------------------------------------
 
-STATION_RULES: dict[str, tuple[str, Rule]] = {
+STATION_KEY, STATION_ORDER = ["station_id"], ["seen_utc", "seq"]
+
+STATION_RULES: Rules = {
     "uic_code": ("uic_code", last()),
     "country_code": ("country_code", last()),
     "name": ("name", last()),
@@ -217,11 +259,13 @@ def upsert_stations(rows: DataFrame) -> DataFrame:
     Names follow the latest row, optional attributes keep their last known
     value, and the hub flag is sticky.
     """
-    out = fold(rows, ["station_id"], ["seen_utc", "seq"], STATION_RULES)
+    out = fold(rows, STATION_KEY, STATION_ORDER, STATION_RULES)
     return out.select(*schemas.STATION_COLUMNS)
 
 
-VEHICLE_RULES: dict[str, tuple[str, Rule]] = {
+VEHICLE_KEY = ["vehicle_id"]
+
+VEHICLE_RULES: Rules = {
     "short_name": ("short_name", last_non_null()),
     "vehicle_number": ("vehicle_number", last_non_null()),
     "type_raw": ("type_raw", last_non_null()),
@@ -235,11 +279,15 @@ VEHICLE_RULES: dict[str, tuple[str, Rule]] = {
 
 def upsert_vehicles(rows: DataFrame) -> DataFrame:
     """Vehicle dimension: the class follows the latest sighting, the rest stay known."""
-    out = fold(rows, ["vehicle_id"], ["seen_utc", "run_id"], VEHICLE_RULES)
+    out = fold(rows, VEHICLE_KEY, DEPARTURE_ORDER, VEHICLE_RULES)
     return out.select(*schemas.VEHICLE_COLUMNS)
 
 
+PLATFORM_KEY = ["station_id", "platform_code"]
+
+PLATFORM_RULES: Rules = {"first_seen_utc": ("seen_utc", smallest()), "last_seen_utc": ("seen_utc", largest())}
+
+
 def upsert_platforms(rows: DataFrame) -> DataFrame:
     """Platform dimension discovered from use, with first and last time seen."""
-    return rows.groupBy("station_id", "platform_code").agg(
-        F.min("seen_utc").alias("first_seen_utc"), F.max("seen_utc").alias("last_seen_utc"))
+    return fold(rows, PLATFORM_KEY, DEPARTURE_ORDER, PLATFORM_RULES)

@@ -24,11 +24,11 @@ from boardwise.functions.columns import (
     epoch_to_utc,
     parse_coordinate,
     parse_flag,
-    parse_long,
+    parse_int_clamped,
     uic_from_station_id,
     utc_to_local,
 )
-from boardwise.sources.boards import first_char
+from boardwise.sources.boards import STRICT_JSON, first_char, is_one_json_value
 
 ENVELOPE_COLUMNS = [
     "run_id", "trigger_source", "invocation_id", "requested_station", "seen_utc",
@@ -56,20 +56,17 @@ def classify_polls(polls: DataFrame) -> DataFrame:
     payload = F.col("payload")
     status = F.col("api_status_code")
     http_error = status.isNull() | (status != 200)
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    # Inside an object, anything after the first value is an error or a second key.
     wrapped = F.concat(F.lit('{"v":'), payload, F.lit("}"))
-    c = polls.withColumn("_head", first_char(payload)).withColumn(
-        "_single", F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False)))
+    c = polls.withColumn("_head", first_char(payload)).withColumn("_single", is_one_json_value(payload))
     c = c.withColumn("_board", F.when(
         ~http_error & (F.col("_head") == "{"),
-        F.from_json(payload, schemas.BOARD_JSON, {"columnNameOfCorruptRecord": "_corrupt_record", **strict}),
+        F.from_json(payload, schemas.BOARD_JSON, {"columnNameOfCorruptRecord": "_corrupt_record", **STRICT_JSON}),
     ))
     # Wrapping the body as a value decides whether non-object text is valid JSON;
     # only bodies that do not start an object need it.
     c = c.withColumn("_valid", F.when(
         ~http_error & payload.isNotNull() & (F.col("_head") != "{") & (F.col("_head") != ""),
-        F.from_json(wrapped, "struct<v:string,_c:string>", {"columnNameOfCorruptRecord": "_c", **strict})["_c"].isNull(),
+        F.from_json(wrapped, "struct<v:string,_c:string>", {"columnNameOfCorruptRecord": "_c", **STRICT_JSON})["_c"].isNull(),
     ))
     head = F.col("_head")
     error_kind = (
@@ -167,7 +164,7 @@ def _entry(x: Column) -> Column:
         station_row(p["stationinfo"]).alias("dest"),
         F.when(platform != "?", platform).alias("platform_code"),
         parse_flag(pi["normal"], None).alias("platform_is_normal"),
-        F.coalesce(parse_long(p["delay"]), F.lit(0)).alias("delay_seconds"),
+        F.coalesce(parse_int_clamped(p["delay"]), F.lit(0)).alias("delay_seconds"),
         parse_flag(p["canceled"], False).alias("is_canceled"),
         parse_flag(p["left"], False).alias("has_left"),
         parse_flag(p["isExtra"], False).alias("is_extra"),
@@ -309,7 +306,7 @@ def _sighting_rows(parsed: DataFrame, array_col: str, tz: str) -> DataFrame:
         e["dest"]["station_id"].alias("destination_station_id"),
         e["platform_code"].alias("platform_code"),
         e["platform_is_normal"].alias("platform_is_normal"),
-        e["delay_seconds"].try_cast("int").alias("delay_seconds"),
+        e["delay_seconds"].alias("delay_seconds"),
         e["is_canceled"].alias("is_canceled"),
         e["has_left"].alias("has_left"),
         e["is_extra"].alias("is_extra"),

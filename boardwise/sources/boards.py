@@ -94,3 +94,13 @@ class NoTables(RawTables):
 def first_char(c) -> F.Column:
     """First character after JSON white space, '' when there is none."""
     return F.regexp_extract(F.coalesce(c, F.lit("")), r"^[ \t\r\n]*(.)", 1)
+
+
+# Reader options under which Spark takes only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(payload: F.Column) -> F.Column:
+    """Whether a text is a single JSON value: inside an object, anything after the first value is an error or a second key."""
+    wrapped = F.concat(F.lit('{"v":'), payload, F.lit("}"))
+    return F.coalesce(F.size(F.json_object_keys(wrapped)) == 1, F.lit(False))

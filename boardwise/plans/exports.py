@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boardwise.plans.state import StoredTable
+
 # Columns and types of the reporting snapshot's tables.
 BI_DEPARTURE_TYPES = {
     "record_id": "string", "station_id": "string", "station_name": "string",
@@ -84,3 +86,55 @@ def export_result(df: DataFrame, path: str, fmt: str = "csv") -> str:
     else:
         raise ValueError(f"unknown format {fmt!r}; use 'csv' or 'json'")
     return path
+
+
+# The reporting tables that dashboards read, with the type of every column. Whole numbers, decimals
+# and times have one type each, so that a reporting tool maps them alike in all tables.
+PUBLISHED = {
+    "departures": (
+        "record_id string, station_name string, station_country string, station_latitude double, station_longitude double, "
+        "destination_name string, destination_country string, is_international boolean, platform_label string, platform_is_normal boolean, "
+        "vehicle_name string, vehicle_type string, service_line string, scheduled_departure_local timestamp_ntz, day_type string, "
+        "peak_window string, delay_seconds bigint, delay_minutes double, delay_bucket string, delay_bucket_order bigint, "
+        "is_on_time_2min boolean, is_on_time_6min boolean, is_canceled boolean, has_left boolean, occupancy string, "
+        "observation_count bigint, delay_first_seen_s bigint, delay_growth_s bigint, date_key timestamp_ntz, hour_of_day bigint"),
+    "dim_date": (
+        "date_key timestamp_ntz, year_number bigint, quarter_number bigint, month_number bigint, day_of_month bigint, day_of_week_iso bigint, "
+        "iso_week bigint, month_name string, month_short string, day_name string, day_short string, year_month string, "
+        "year_month_sort bigint, is_weekend boolean, is_capture_day boolean"),
+    "dim_hour": "hour_of_day bigint, hour_label string, peak_window string, window_sort bigint, is_sampled boolean",
+    "pipeline_health": (
+        "station_name string, last_run_status string, last_run_departures bigint, last_run_inserted bigint, last_run_updated bigint, "
+        "minutes_since_last_run bigint, is_stale boolean, failures_last_24h bigint, runs_last_24h bigint"),
+    "data_quality": (
+        "row_count bigint, distinct_dates bigint, distinct_stations bigint, platform_unknown bigint, pct_platform_unknown double, "
+        "occupancy_unknown bigint, pct_occupancy_unknown double, observed_once bigint, avg_observations double, confirmed_departed bigint"),
+}
+
+
+def publish_tables(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Replace the published reporting tables under ``path`` by new ones; returns them as stored.
+
+    ``tables`` has a DataFrame for each name in ``PUBLISHED``; ``departures`` is the flat view.
+    Readers see the old table until the new one is complete.
+    """
+    stored = {}
+    for name, columns in PUBLISHED.items():
+        rows = tables[name].withColumn("record_id", record_id()) if name == "departures" else tables[name]
+        table = StoredTable(rows.sparkSession, f"{path.rstrip('/')}/{name}")
+        table.replace(rows.select(*[F.col(c).cast(kind).alias(c) for c, kind in (column.split() for column in columns.split(", "))]))
+        stored[name] = table.read()
+    return stored
+
+
+def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: its type, the table's rows and the column's nulls, from one pass over each table."""
+    found = None
+    for name, table in tables.items():
+        nulls = table.agg(F.count("*").alias("row_count"), F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("column_type"), F.count_if(F.col(c).isNull()).alias("null_count"))
+            for c, kind in table.dtypes]).alias("columns"))
+        rows = nulls.select(F.lit(name).alias("table_name"), "row_count", F.inline("columns")).select(
+            "table_name", "column_name", "column_type", "row_count", "null_count")
+        found = rows if found is None else found.unionByName(rows)
+    return found

@@ -1,17 +1,15 @@
 """Load jobs that write the warehouse: boards, station catalogue and timetable.
 
-Storage is plain Parquet, so upserts are done by logging and re-folding:
-
-* every batch writes its rows to append-only logs under ``<root>/log``,
-  partitioned by batch id (and by departure date for sightings), with dynamic
-  partition overwrite, so a retried batch replaces its own files and never
-  duplicates them;
-* runs already in the ledger are skipped, so a replayed or re-landed poll
-  changes nothing;
-* the departures of the dates a batch touched are re-folded from the log and
-  written with dynamic partition overwrite, so a poll landing days late simply
-  re-folds its dates and no lateness cut-off exists;
-* the dimensions are small and are re-folded whole from their logs;
+Storage is plain Parquet, so upserts are done by merging states:
+
+* ``<root>/state`` keeps, for each departure, station, vehicle and platform, every value
+  with the time and run it came from. A batch is folded by itself and merged in, whatever its
+  age and however often it is merged, so the work of a batch depends on the batch and on the
+  days that it touches, never on the whole history;
+* the tables that readers use are written from the merged states;
+* runs already accepted are skipped, so a replayed or re-landed poll changes nothing;
+* rejected polls are kept with reason and payload in ``<root>/quarantine``. When a repaired
+  poll lands under the same run id, it is loaded and leaves the quarantine;
 * the ledger is the per-run facts log joined with per-date insert counts that
   are rewritten with the departures, so its counts always match the table.
 
@@ -26,31 +24,42 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from boardwise import schemas
 from boardwise.functions.columns import DEFAULT_TIMEZONE
 from boardwise.operators.catalogue import catalogue_runs, parse_station_catalogue, station_rows_for_fold
 from boardwise.operators.derive import derive_punctuality
-from boardwise.operators.fold import fold_departures, upsert_platforms, upsert_stations, upsert_vehicles
+from boardwise.operators.fold import (
+    DEPARTURE_ORDER,
+    DEPARTURE_RULES,
+    PLATFORM_KEY,
+    PLATFORM_RULES,
+    STATION_KEY,
+    STATION_ORDER,
+    STATION_RULES,
+    VEHICLE_KEY,
+    VEHICLE_RULES,
+    Rules,
+    fold_state,
+    merge_states,
+    smallest,
+    state_values,
+)
 from boardwise.operators.ledger import extend_vehicle_types, run_facts, run_ledger
+from boardwise.operators.quarantine import QUARANTINE_COLUMNS, rejected_polls
 from boardwise.operators.shred import dedupe_sightings, extract_platforms, extract_stations, extract_vehicles, parse_boards
+from boardwise.plans.state import StoredTable, read_or_none
+from boardwise.plans.timetable import expand_timetable, schedule_id, timetable_skips
 from boardwise.plans.warehouse import build_warehouse
 from boardwise.sources.boards import NoTables
-from boardwise.plans.timetable import expand_timetable, schedule_id, timetable_skips
+
+DATE = "departure_date_local"
 
 
 def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -76,11 +85,12 @@ class StoredWarehouse:
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
-    facts = _read_or_none(spark, _path(root, "log", "run_facts"))
+    facts = read_or_none(spark, _path(root, "log", "run_facts"))
     if facts is None:
         return None
-    inserts = _read_or_none(spark, _path(root, "log", "run_inserts"))
-    facts = facts.drop("batch")
+    # a run that was rejected and later repaired has two rows
+    facts = facts.groupBy("run_id").agg(F.max_by(F.struct(*facts.columns), F.struct("accepted", "batch")).alias("f")).select("f.*").drop("batch")
+    inserts = read_or_none(spark, _path(root, "log", "run_inserts"))
     if inserts is None:
         actions = facts.where("accepted").select(
             "run_id", F.lit(0).cast("bigint").alias("rows_inserted"),
@@ -99,7 +109,7 @@ def read_warehouse(spark: SparkSession, root: str) -> StoredWarehouse:
     """Open a warehouse written by :func:`ingest_boards`."""
     def table(name: str) -> DataFrame:
         """The stored table, or an empty one while no load has had rows for it."""
-        found = _read_or_none(spark, _path(root, name))
+        found = read_or_none(spark, _path(root, name))
         if found is not None:
             return found
         empty = build_warehouse(NoTables(spark), persist=False)
@@ -116,20 +126,44 @@ def read_warehouse(spark: SparkSession, root: str) -> StoredWarehouse:
     )
 
 
+def _set_aside(polls: DataFrame, parsed: DataFrame, root: str, batch: str) -> None:
+    _write_partitions(rejected_polls(polls, parsed).withColumn("batch", F.lit(batch)), _path(root, "quarantine"), ["batch"])
+
+
+def quarantine_polls(spark: SparkSession, polls: DataFrame, root: str, batch_id: str | int | None = None) -> None:
+    """Set aside the polls that a load would reject, without loading the others; polls already set aside are skipped."""
+    known = read_or_none(spark, _path(root, "quarantine"))
+    if known is not None:
+        polls = polls.join(known.select("run_id"), "run_id", "left_anti")
+    parsed = parse_boards(polls).persist()  # without this, each filter would parse the boards again
+    _set_aside(polls, parsed, root, str(batch_id if batch_id is not None else uuid.uuid4().hex))
+    parsed.unpersist()
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The polls that loads into the warehouse at ``root`` rejected and that haven't been repaired, one row per run."""
+    rejected = read_or_none(spark, _path(root, "quarantine"))
+    if rejected is None:
+        return rejected_polls(NoTables(spark).board_polls(), parse_boards(NoTables(spark).board_polls()))
+    rejected = rejected.dropDuplicates(["run_id"]).select(*QUARANTINE_COLUMNS)
+    facts = read_or_none(spark, _path(root, "log", "run_facts"))
+    return rejected if facts is None else rejected.join(facts.where("accepted"), "run_id", "left_anti")
+
+
 def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
                   vehicle_classes: DataFrame | None = None,
                   station_lists: DataFrame | None = None,
                   batch_id: str | int | None = None, tz: str = DEFAULT_TIMEZONE) -> dict:
     """Load landed polls into the warehouse at ``root``; returns the batch's counts.
 
-    Polls whose ``run_id`` is already in the ledger are skipped.  A rejected
-    poll adds only its ledger row.  ``batch_id`` names the batch's log
+    Polls whose ``run_id`` has been accepted before are skipped.  A rejected
+    poll adds only its ledger row and its payload in the quarantine.  ``batch_id`` names the batch's log
     partitions; re-running a batch with the same id is a no-op on the result.
     """
     batch = str(batch_id if batch_id is not None else uuid.uuid4().hex)
-    known = _read_or_none(spark, _path(root, "log", "run_facts"))
+    known = read_or_none(spark, _path(root, "log", "run_facts"))
     if known is not None:
-        known = known.where(F.col("batch") != batch).select("run_id").distinct()
+        known = known.where((F.col("batch") != batch) & F.col("accepted")).select("run_id").distinct()
         polls = polls.join(known, "run_id", "left_anti")
     parsed = parse_boards(polls)
     # The same parse may already be cached by a warehouse in this session; only a
@@ -138,39 +172,25 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
     parsed = parsed.persist()
     try:
         accepted = parsed.where("accepted")
-        sightings = dedupe_sightings(accepted, tz).withColumn(
-            "departure_date_local", F.col("scheduled_departure_local").cast("date"))
-        _write_partitions(sightings.withColumn("batch", F.lit(batch)),
-                          _path(root, "log", "sightings"), ["batch", "departure_date_local"])
         facts = run_facts(parsed).withColumn("batch", F.lit(batch))
         _write_partitions(facts, _path(root, "log", "run_facts"), ["batch"])
-        for name, rows in (("station_rows", extract_stations(accepted)),
-                           ("vehicle_rows", extract_vehicles(accepted)),
-                           ("platform_rows", extract_platforms(accepted))):
-            _write_partitions(rows.withColumn("batch", F.lit(batch)), _path(root, "log", name), ["batch"])
-        loaded = _read_or_none(spark, _path(root, "log", "catalogue_runs"))
+        _set_aside(polls, parsed, root, batch)
+        dates = _merge_departures(spark, root, dedupe_sightings(accepted, tz))
+        station_rows = extract_stations(accepted)
+        catalogue = None
+        loaded = read_or_none(spark, _path(root, "log", "catalogue_runs"))
         if station_lists is not None and loaded is not None:
             loaded = loaded.where(F.col("batch") != batch).select("fetch_id").distinct()
             station_lists = station_lists.join(loaded, "fetch_id", "left_anti")
         if station_lists is not None:
-            cat = parse_station_catalogue(station_lists, spark.createDataFrame([], "station_id string"))
-            _write_partitions(cat.withColumn("batch", F.lit(batch)),
-                              _path(root, "log", "catalogue_rows"), ["batch"])
+            catalogue = parse_station_catalogue(station_lists, spark.createDataFrame([], "station_id string"))
+        _merge_stations(spark, root, station_rows_for_fold(station_rows, catalogue))
+        if station_lists is not None:
             _write_partitions(catalogue_runs(station_lists).withColumn("batch", F.lit(batch)),
                               _path(root, "log", "catalogue_runs"), ["batch"])
-        # Dates this batch touched: one value per local day, a small driver-side list.
-        dates = [r[0] for r in sightings.select("departure_date_local").distinct().collect()]
-        if dates:
-            log = spark.read.parquet(_path(root, "log", "sightings")).where(
-                F.col("departure_date_local").isin(dates))
-            departures = derive_punctuality(fold_departures(log.drop("batch")))
-            departures = departures.persist()
-            _write_partitions(departures, _path(root, "departures"), ["departure_date_local"])
-            inserts = departures.groupBy("departure_date_local", F.col("first_seen_run_id").alias("run_id")) \
-                .agg(F.count(F.lit(1)).alias("rows_inserted"))
-            _write_partitions(inserts, _path(root, "log", "run_inserts"), ["departure_date_local"])
-            departures.unpersist()
-        _refold_dimensions(spark, root, vehicle_classes)
+        _merge_vehicles(spark, root, extract_vehicles(accepted), vehicle_classes)
+        platforms = _merge(spark, root, "platforms", extract_platforms(accepted), PLATFORM_KEY, DEPARTURE_ORDER, PLATFORM_RULES)
+        platforms.write.mode("overwrite").parquet(_path(root, "platforms"))
         counts = parsed.agg(F.count(F.lit(1)).alias("polls"),
                             F.count_if("accepted").alias("accepted")).first()
         return {"batch": batch, "polls": counts["polls"], "accepted": counts["accepted"],
@@ -180,30 +200,50 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
             parsed.unpersist()
 
 
-def _refold_dimensions(spark: SparkSession, root: str, vehicle_classes: DataFrame | None) -> None:
-    board_rows = _read_or_none(spark, _path(root, "log", "station_rows"))
-    cat_rows = _read_or_none(spark, _path(root, "log", "catalogue_rows"))
-    if board_rows is not None or cat_rows is not None:
-        rows = station_rows_for_fold(
-            board_rows.drop("batch") if board_rows is not None else None,
-            cat_rows.drop("batch") if cat_rows is not None else None)
-        upsert_stations(rows).write.mode("overwrite").parquet(_path(root, "stations"))
-    vehicle_rows = _read_or_none(spark, _path(root, "log", "vehicle_rows"))
-    if vehicle_rows is not None:
-        vehicle_rows = vehicle_rows.drop("batch")
-        upsert_vehicles(vehicle_rows).write.mode("overwrite").parquet(_path(root, "vehicles"))
-        documented = _path(root, "log", "vehicle_classes")
-        if vehicle_classes is not None:
-            vehicle_classes.write.mode("overwrite").parquet(documented)
-        classes = _read_or_none(spark, documented)  # a load without classes keeps those of earlier ones
-        if classes is None:
-            classes = spark.createDataFrame([], schemas.VEHICLE_CLASSES)
-        extend_vehicle_types(classes, vehicle_rows).write.mode("overwrite").parquet(
-            _path(root, "vehicle_types"))
-    platform_rows = _read_or_none(spark, _path(root, "log", "platform_rows"))
-    if platform_rows is not None:
-        upsert_platforms(platform_rows.drop("batch")).write.mode("overwrite").parquet(
-            _path(root, "platforms"))
+def _merge_departures(spark: SparkSession, root: str, sightings: DataFrame) -> list:
+    """Merge sightings into the departures of the local dates that they touch; returns these dates."""
+    key = [DATE, *schemas.DEPARTURE_KEY]
+    batch = fold_state(sightings.withColumn(DATE, F.col("scheduled_departure_local").cast("date")), key, DEPARTURE_ORDER, DEPARTURE_RULES)
+    batch = batch.persist()
+    # one value per local day, a small list in the driver
+    dates = [r[0] for r in batch.select(DATE).distinct().collect()]
+    if dates:
+        stored = StoredTable(spark, _path(root, "state", "departures"), DATE)
+        stored.replace(merge_states(stored.read(dates), batch, key, DEPARTURE_RULES), dates)
+        merged = state_values(stored.read(dates), schemas.DEPARTURE_KEY, DEPARTURE_RULES)
+        departures = derive_punctuality(merged.select(*schemas.FOLDED_COLUMNS)).persist()
+        _write_partitions(departures, _path(root, "departures"), [DATE])
+        inserts = departures.groupBy(DATE, F.col("first_seen_run_id").alias("run_id")).agg(F.count(F.lit(1)).alias("rows_inserted"))
+        _write_partitions(inserts, _path(root, "log", "run_inserts"), [DATE])
+        departures.unpersist()
+    batch.unpersist()
+    return dates
+
+
+def _merge(spark: SparkSession, root: str, name: str, rows: DataFrame, key: list[str], order: list[str], rules: Rules) -> DataFrame:
+    """Merge rows into the state of a dimension; returns its current values."""
+    stored = StoredTable(spark, _path(root, "state", name))
+    stored.replace(merge_states(stored.read(), fold_state(rows, key, order, rules), key, rules))
+    return state_values(stored.read(), key, rules)
+
+
+def _merge_stations(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    stations = _merge(spark, root, "stations", rows, STATION_KEY, STATION_ORDER, STATION_RULES)
+    stations.select(*schemas.STATION_COLUMNS).write.mode("overwrite").parquet(_path(root, "stations"))
+
+
+def _merge_vehicles(spark: SparkSession, root: str, rows: DataFrame, vehicle_classes: DataFrame | None) -> None:
+    vehicles = _merge(spark, root, "vehicles", rows, VEHICLE_KEY, DEPARTURE_ORDER, VEHICLE_RULES)
+    vehicles.select(*schemas.VEHICLE_COLUMNS).write.mode("overwrite").parquet(_path(root, "vehicles"))
+    documented = _path(root, "log", "vehicle_classes")
+    if vehicle_classes is not None:
+        vehicle_classes.write.mode("overwrite").parquet(documented)
+    classes = read_or_none(spark, documented)  # a load without classes keeps those of earlier ones
+    if classes is None:
+        classes = spark.createDataFrame([], schemas.VEHICLE_CLASSES)
+    met = _merge(spark, root, "vehicle_types", rows.where("type_code is not null"), ["type_code"], DEPARTURE_ORDER,
+                 {"first_seen_utc": ("seen_utc", smallest())})  # a class stays known when all its vehicles have changed to others
+    extend_vehicle_types(classes, met).write.mode("overwrite").parquet(_path(root, "vehicle_types"))
 
 
 def load_station_catalogue(spark: SparkSession, fetches: DataFrame, root: str,
@@ -219,11 +259,9 @@ def load_station_catalogue(spark: SparkSession, fetches: DataFrame, root: str,
     if hubs is None:
         hubs = spark.createDataFrame([], "station_id string")
     cat = parse_station_catalogue(fetches, hubs)
-    _write_partitions(cat.withColumn("batch", F.lit(batch)), _path(root, "log", "catalogue_rows"),
-                      ["batch"])
+    _merge_stations(spark, root, station_rows_for_fold(None, cat))
     _write_partitions(catalogue_runs(fetches).withColumn("batch", F.lit(batch)),
                       _path(root, "log", "catalogue_runs"), ["batch"])
-    _refold_dimensions(spark, root, None)
     return spark.read.parquet(_path(root, "stations"))
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardwise.functions.columns import DEFAULT_TIMEZONE, utc_to_local
+
 MEASURE_NAMES = [
     "departures", "cancellations", "trains_measured", "on_time_6min_rate", "on_time_2min_rate",
     "mean_delay_s", "mean_delay_min", "delay_minutes", "share_of_delay", "cancelled_rate",
@@ -127,3 +129,34 @@ def departures_ytd(wide: DataFrame, dates: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return d.select("date_key", "departures",
                     F.sum("departures").over(w).cast("bigint").alias("departures_ytd"))
+
+
+def measures_on_hours(wide: DataFrame, hours: DataFrame) -> DataFrame:
+    """Measures per hour of the day with all hours on the axis, so that hours without trains and hours never polled show."""
+    cells = _cells(wide, ["hour_of_day", "date_key"]).groupBy("hour_of_day").agg(
+        *[F.sum(c).alias(c) for c in ("n", "n_cancelled", "n_measured", "n_on6", "n_live", "live_sum")], F.count(F.lit(1)).alias("days"))
+    count = [F.coalesce(c, F.lit(0)).cast("bigint").alias(name)
+             for c, name in (("n", "departures"), ("n_cancelled", "cancellations"), ("days", "days_observed"))]
+    return hours.join(cells, "hour_of_day", "left").select(
+        *hours.columns, *count,
+        F.try_divide(F.col("n").cast("double"), F.col("days")).alias("departures_per_day"),
+        F.try_divide(F.col("live_sum").cast("double"), F.col("n_live")).alias("mean_delay_s"),
+        F.try_divide(F.col("n_on6").cast("double"), F.col("n_measured")).alias("on_time_6min_rate"))
+
+
+def capture_calendar(polls: DataFrame, dates: DataFrame, tz: str = DEFAULT_TIMEZONE) -> DataFrame:
+    """The calendar, with the polls of each local day, and whether boards were captured on the days they should have been.
+
+    ``polls`` are parsed polls. A day is missed if it is a capture day without an accepted
+    poll, between the first and the last day with any poll.
+    """
+    run, station = F.col("run_id"), F.col("origin")["station_id"]
+    days = polls.groupBy(utc_to_local("seen_utc", tz).cast("date").alias("date_key")).agg(
+        F.countDistinct(run).alias("polls"), F.countDistinct(F.when(F.col("accepted"), run)).alias("polls_accepted"),
+        F.countDistinct(F.when(F.col("accepted"), station)).alias("stations_polled"))
+    span = days.agg(F.min("date_key").alias("first_day"), F.max("date_key").alias("last_day"))
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("polls", "polls_accepted", "stations_polled")}
+    missed = F.col("is_capture_day") & (F.col("polls_accepted") == 0) & F.col("date_key").between(F.col("first_day"), F.col("last_day"))
+    return (
+        dates.join(days, "date_key", "left").withColumns(counts).join(F.broadcast(span), how="cross")  # one row
+        .withColumn("is_missed", F.coalesce(missed, F.lit(False))).drop("first_day", "last_day"))

@@ -249,3 +249,43 @@ def unseen_while_watching(matched: DataFrame, n: int = 25, station: str | None =
     return _latest(m, n).select(
         "station_id", "station_name", "scheduled_departure_local", "train_number",
         "route_short_name", "trip_headsign", "planned_platform")
+
+
+def timetable_load_report(calls: DataFrame, calendar: DataFrame, stations: DataFrame, dates: DataFrame, loaded: DataFrame) -> DataFrame:
+    """What became of every timetable call that runs on a requested date: skipped, merged into another one, or loaded.
+
+    ``loaded`` are the scheduled departures that the load stored. The four outcomes add up to
+    the running calls of each date; a date without any has zeros.
+    """
+    ok, uic = _stop_uic(F.col("station_id"))
+    hubs = _hub_uic(stations).select(F.col("uic_code").alias("_uic"), F.lit(True).alias("_hub"))
+    # counted per service and stop before the dates multiply them
+    stops = calls.select("service_id", ok.alias("_ok"), uic.alias("_uic")).join(hubs, "_uic", "left").groupBy("service_id").agg(
+        F.count("*").alias("running_calls"), F.count_if(~F.col("_ok")).alias("skipped_short_id"),
+        F.count_if(F.col("_ok") & F.col("_hub").isNull()).alias("skipped_not_hub"))
+    counts = ["running_calls", "skipped_short_id", "skipped_not_hub"]
+    running = _expanded_calls(stops, calendar, dates).groupBy("service_date").agg(*[F.sum(c).alias(c) for c in counts])
+    kept = loaded.groupBy("service_date").agg(F.count("*").alias("loaded"))
+    report = dates.select("service_date").distinct().join(running, "service_date", "left").join(kept, "service_date", "left").fillna(0)
+    merged = F.col("running_calls") - F.col("skipped_short_id") - F.col("skipped_not_hub") - F.col("loaded")
+    return report.select("service_date", *counts, merged.alias("merged"), "loaded")
+
+
+def planned_platform_change_rate(matched: DataFrame) -> DataFrame:
+    """Per station, the share of observed timetable calls that left from another platform than planned."""
+    changed = F.col("departed_from_different_platform")
+    return matched.where("was_observed").groupBy("station_id").agg(
+        F.first("station_name").alias("station_name"), F.count("*").alias("matched_calls"), F.count(changed).alias("compared_calls"),
+        F.count_if(changed).alias("changed_calls")).withColumn("pct_changed", pct("changed_calls", "compared_calls"))
+
+
+def silent_cancellation_trains(matched: DataFrame, departures: DataFrame) -> DataFrame:
+    """Per train number, how often its planned calls went unseen although its station was watched in that hour of that day."""
+    watched = departures.select("station_id", F.col("departure_date_local").alias("_day"), F.col("departure_hour_local").alias("_hour")).distinct()
+    local, unseen = F.col("scheduled_departure_local"), F.col("unobserved")
+    calls = matched.where("train_number is not null").withColumns({"_day": local.cast("date"), "_hour": F.hour(local)}).join(
+        watched, ["station_id", "_day", "_hour"], "left_semi")
+    return calls.groupBy("train_number").agg(
+        F.count("*").alias("watched_calls"), F.count_if(unseen).alias("unseen_calls"),
+        F.countDistinct(F.when(unseen, F.col("service_date"))).alias("unseen_days"), F.max(F.when(unseen, local)).alias("last_unseen_local"),
+    ).select("train_number", "watched_calls", "unseen_calls", pct("unseen_calls", "watched_calls").alias("pct_unseen"), "unseen_days", "last_unseen_local")

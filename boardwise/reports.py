@@ -20,7 +20,9 @@ from boardwise.operators import catalogue as cat
 from boardwise.operators import integrity, ledger, shred
 from boardwise.operators.derive import date_dimension, hour_dimension
 from boardwise.plans import analyses as an
+from boardwise.plans import developments as dev
 from boardwise.plans import exports, jobs
+from boardwise.plans import forecast as fc
 from boardwise.plans import measures as me
 from boardwise.plans import timetable as tt
 from boardwise.plans import views as vw
@@ -454,3 +456,116 @@ def export_result(spark: SparkSession, root: str) -> DataFrame:
     exports.export_result(result, target, "csv")
     return spark.read.option("header", True).schema(result.schema).csv(target)
 
+
+
+# Developments over time ---------------------------------------------------------
+
+def quarantine_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Write the landed polls that a load rejects to a quarantine table; return it, with reasons and payloads."""
+    raw = RawTables(spark, root)
+    target = scratch_folder(spark, "warehouse")
+    jobs.quarantine_polls(spark, raw.board_polls(), target)
+    return jobs.read_quarantine(spark, target)
+
+
+def announced_delay_error(spark: SparkSession, root: str) -> DataFrame:
+    """How far announced delays were from the last one announced, by time left before departure."""
+    wh = _wh(spark, root)
+    return dev.announced_delay_error(wh.sightings(), wh.departures)
+
+
+def reinstated_departures(spark: SparkSession, root: str) -> DataFrame:
+    """Departures announced as cancelled that ran after all."""
+    wh = _wh(spark, root)
+    return dev.reinstated_departures(wh.sightings(), wh.departures, wh.stations)
+
+
+def cancellation_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Successive service days on which a train number was cancelled."""
+    wh = _wh(spark, root)
+    return dev.cancellation_streaks(wh.departures, wh.vehicles)
+
+
+def delay_between_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Between which polled stations trains lose or make up time."""
+    wh = _wh(spark, root)
+    return dev.delay_between_stations(wh.departures, wh.stations)
+
+
+def poll_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in the successful polls of each hub, with the scheduled polls missed."""
+    wh = _wh(spark, root)
+    return dev.poll_gaps(wh.ledger, wh.stations)
+
+
+def station_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every name a station has carried, with the time it was valid."""
+    wh = _wh(spark, root)
+    boards = shred.extract_stations(wh.accepted()).dropDuplicates(["run_id", "station_id"])
+    return dev.station_history(cat.station_rows_for_fold(boards, cat.parse_station_catalogue(wh.raw.station_lists(), wh.hubs())))
+
+
+def delay_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The final delay of newer departures, forecast from their first sighting."""
+    return fc.delay_forecast(_wh(spark, root).departures)
+
+
+def delay_forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    """The error of the delay forecast beside that of the announced delay."""
+    return fc.forecast_error(delay_forecast(spark, root))
+
+
+def departure_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every announced change of delay, platform or cancellation."""
+    return dev.departure_changes(_wh(spark, root).sightings())
+
+
+def delay_growth_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """At which hours delays build up."""
+    return dev.delay_growth_by_hour(_wh(spark, root).departures)
+
+
+def station_hour_delay_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Mean delay per station and hour."""
+    wh = _wh(spark, root)
+    return dev.station_hour_delay_grid(wh.departures, wh.stations)
+
+
+def planned_platform_change_rate(spark: SparkSession, root: str) -> DataFrame:
+    """How often trains leave from another platform than planned, per station."""
+    return tt.planned_platform_change_rate(_matched(_wh(spark, root)))
+
+
+def silent_cancellation_trains(spark: SparkSession, root: str) -> DataFrame:
+    """Trains whose planned calls keep vanishing from watched boards."""
+    wh = _wh(spark, root)
+    return tt.silent_cancellation_trains(_matched(wh), wh.departures)
+
+
+def capture_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting calendar with the polls of each day and the days missed."""
+    return me.capture_calendar(_wh(spark, root).parsed, date_dimension(spark))
+
+
+def measures_on_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Measures for all 24 hours of the day."""
+    return me.measures_on_hours(_wide(_wh(spark, root)), hour_dimension(spark))
+
+
+def timetable_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load the timetable for the observed dates and account for every call."""
+    wh = _wh(spark, root)
+    calls, calendar = wh.raw.timetable_calls(), wh.raw.service_calendar()
+    dates = wh.departures.select(F.col("departure_date_local").alias("service_date")).distinct()
+    target = scratch_folder(spark, "scheduled_departures")
+    jobs.load_timetable(spark, calls, calendar, wh.raw.feed_versions(), wh.stations, dates, target)
+    return tt.timetable_load_report(calls, calendar, wh.stations, dates, jobs.read_timetable(spark, target))
+
+
+def publish_bi_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the five reporting tables; return the type and nulls of every stored column."""
+    wh = _wh(spark, root)
+    return exports.column_profile(exports.publish_tables({
+        "departures": _wide(wh), "dim_date": date_dimension(spark), "dim_hour": hour_dimension(spark),
+        "pipeline_health": vw.ingestion_health(wh.ledger, wh.stations), "data_quality": vw.data_quality(wh.departures),
+    }, scratch_folder(spark, "published")))

@@ -61,7 +61,8 @@ def _path(root: str, *parts: str) -> str:
 
 
 def _write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # rebalanced, a small day becomes one file and a large one several of a good size
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -3,7 +3,7 @@
 A text's paragraphs (sentences and lines) are hashed, and each digest is added to three
 cells, one in each third of a table. Subtracting the tables of two versions cancels what they
 share, and peeling cells that hold a single digest recovers the digests that differ.
-If peeling gets stuck, both tables are built again at twice the size.
+Tables are compared at a small size first. If peeling gets stuck, both are compared at four times the size.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql.functions import arrow_udf
 _PARAGRAPH = re.compile(r"[^.!?\n]*[^.!?\n\s][^.!?\n]*")
 _LOW = np.uint64((1 << 16) - 1)
 _ROUNDS = 100
+SMALLEST_FOLD = 4
 
 
 def paragraph_digests(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +65,19 @@ class Tables:
         left.counts, left.keys = self.counts - other.counts, self.keys ^ other.keys
         return left
 
+    def folded(self, sizes: np.ndarray) -> Tables:
+        """The same digests in tables of these smaller sizes: as all sizes are powers of two, a cell there is a sum of cells here."""
+        small, owner = Tables(sizes), np.repeat(np.arange(len(self.sizes)), 3 * self.sizes)
+        third, cell = np.divmod(np.arange(len(owner)) - self.bounds[owner], self.sizes[owner])
+        place = small.bounds[owner] + third * sizes[owner] + cell % sizes[owner]
+        np.add.at(small.counts, place, self.counts)
+        np.bitwise_xor.at(small.keys, place, self.keys)
+        return small
+
+    def numbers(self) -> np.ndarray:
+        """How many digests each table holds."""
+        return np.add.reduceat(self.counts, self.bounds[:-1]) // 3
+
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Take out every digest that stands alone in a cell, round by round, in all tables at once.
 
@@ -117,25 +131,34 @@ def _decoded(prints: list[str]) -> Tables:
     return tables
 
 
-def likenesses(left: list[str], right: list[str]) -> np.ndarray:
+def likenesses(left: list[str | None], right: list[str | None]) -> np.ndarray:
     """For each pair of fingerprints, twice the shared paragraphs over the paragraphs of both, from 0 to 1.
 
-    Two texts without any paragraph are alike.
+    Both tables are folded to a small size and subtracted, which leaves the paragraphs that differ.
+    Where these are too many to be peeled out, larger folds are tried. Two texts without any
+    paragraph are alike; without a fingerprint, the likeness is not a number.
     """
-    result = np.ones(len(left))
-    open_pairs = np.array([i for i, (a, b) in enumerate(zip(left, right)) if a != b], np.int64)
+    result = np.array([np.nan if a is None or b is None else 1.0 for a, b in zip(left, right)])
+    open_pairs = np.array([i for i, (a, b) in enumerate(zip(left, right)) if a != b and a is not None and b is not None], np.int64)
     if not len(open_pairs):
         return result
     a, b = _decoded([left[i] for i in open_pairs]), _decoded([right[i] for i in open_pairs])
-    (keys_a, own_a, _, _), (keys_b, own_b, _, _) = a.peel(), b.peel()
-    total = np.bincount(own_a, minlength=len(open_pairs)) + np.bincount(own_b, minlength=len(open_pairs))
-    sizes = np.maximum(a.sizes, b.sizes)
+    most = np.minimum(a.sizes, b.sizes)
+    sizes = np.minimum(SMALLEST_FOLD, most)
     while True:
-        _, owners, _, whole = Tables(sizes, keys_a, own_a).minus(Tables(sizes, keys_b, own_b)).peel()
-        if whole.all():
-            result[open_pairs] = 1 - np.bincount(owners, minlength=len(open_pairs)) / np.maximum(total, 1)
-            return result
-        sizes = np.where(whole, sizes, 2 * sizes)
+        _, owners, _, whole = a.folded(sizes).minus(b.folded(sizes)).peel()
+        if (whole | (sizes == most)).all():
+            break
+        sizes = np.where(whole, sizes, np.minimum(4 * sizes, most))
+    differing = np.bincount(owners, minlength=len(open_pairs))
+    if not whole.all():  # more differs than the smaller table can tell: list both texts
+        (keys_a, own_a, _, _), (keys_b, own_b, _, _) = a.peel(), b.peel()
+        each = np.stack([np.concatenate([own_a, own_b]).astype(np.uint64), np.concatenate([keys_a, keys_b])])
+        pairs, times = np.unique(each, axis=1, return_counts=True)
+        listed = np.bincount(pairs[0, times == 1].astype(np.int64), minlength=len(open_pairs))
+        differing = np.where(whole, differing, listed)
+    result[open_pairs] = 1 - differing / np.maximum(a.numbers() + b.numbers(), 1)
+    return result
 
 
 def text_fingerprint(text: Column) -> Column:
@@ -149,7 +172,7 @@ def text_fingerprint(text: Column) -> Column:
 
 
 def fingerprint_likeness(left: Column, right: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1. They must not be null."""
+    """How alike two fingerprints are, from 0 to 1; not a number if one is null."""
     @arrow_udf("double")
     def compare(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for a, b in pairs:

@@ -7,7 +7,6 @@ long texts too; the smallest sum names the language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,7 +17,6 @@ from pyspark.sql.functions import arrow_udf
 
 UNKNOWN = "und"
 BLOCK = 2048
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def language_dictionaries(docs: DataFrame, lang_col: str = "lang", text_col: str = "text",
@@ -76,7 +74,7 @@ def _compressor(sample: bytes) -> Callable[[bytes], bytes]:
 
 
 def _classify(text: str | None, compressors: dict, min_margin: float) -> dict:
-    if not text or not compressors or not _LETTER.search(text):
+    if not text or not compressors or not any(map(str.isalpha, text)):
         return {"language": UNKNOWN, "score": 0.0, "accepted": False}
     data = text.lower().encode("utf-8", "replace")
     blocks = [data[at:at + BLOCK] for at in range(0, len(data), BLOCK)]

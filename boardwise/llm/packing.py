@@ -1,11 +1,11 @@
 """Packing documents into training sequences, each next to lexically related ones.
 
-All documents are first sorted by their rarest tokens that other documents have too, so
+All documents are first sorted by their rarest words that other documents have too, so
 that related ones follow each other wherever they came from. Where many share the rarest
-token, the next ones tell them apart. Every task then indexes its documents in shards, each
+word, the next ones tell them apart. Every task then indexes its documents in shards, each
 with an inverted index of token ids that ranks by BM25; document frequencies and the mean
-length are those of all documents. A sequence starts with a seed document; its best unused
-neighbours fill the window. What doesn't fit any more starts the next sequence, so no window
+length are those of all documents. A sequence starts with a seed document; the best unused
+neighbours of what the window holds fill it. What doesn't fit any more starts the next sequence, so no window
 has padding. The last tokens of a task are cut into sequences of power-of-two lengths, which
 need none either.
 """
@@ -18,20 +18,24 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
+from boardwise.llm.features import parts
 from boardwise.llm.stored import stored
 
 SHARD_DOCUMENTS = 512
 SHARD_TOKENS = 4_000_000
-ROUTE_TERMS = 6
+TELLING_WORDS = 16
+ROUTE_WORDS = 6
+PART_BYTES = 1 << 22
 
 
 #: How the byte-level vocabulary splits text into pieces before merging bytes.
@@ -68,6 +72,60 @@ class Encoder:
         return np.frombuffer(b"".join([start, *map(self.known.__getitem__, words)]), "<u4")
 
 
+class Tokenizer:
+    """Token ids and telling words of many texts at once; each distinct word of a part is encoded once."""
+
+    def __init__(self, path: str, end_id: int) -> None:
+        self.encode, self.end = Encoder(path), np.array([end_id], "<u4").tobytes()
+
+    def __call__(self, texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
+        """For each text its ids as little-endian 32-bit numbers, with the end id, and hashes of its telling words."""
+        rows = [t or "" for t in texts.to_pylist()]
+        split = [not self.encode.whole.search(t) for t in rows]
+        lists = pc.split_pattern(pa.array([t if s else "" for t, s in zip(rows, split)], pa.large_string()), " ")
+        bounds, coded = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
+        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
+        known = self.encode.known
+        if len(known) > self.encode.known_words:
+            known.clear()
+        pool = [known[w] for w in words]
+        telling = _telling(pool)
+        order = np.argsort(-telling, kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        ranks = rank[places]
+        # the first word of a text has no space before it; a text that can't be split is all in its first word
+        places[bounds[:-1]] = len(words) + np.arange(len(rows))
+        pool += [self.encode(t if not s else t.split(" ", 1)[0]).tobytes() for t, s in zip(rows, split)]
+        tokens = np.frombuffer(b"".join(pool), "<u4")
+        sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
+        own = sizes[places]
+        ends = np.cumsum(own)
+        shift = (np.cumsum(sizes) - sizes)[places] - (ends - own)
+        ids = tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, own)]
+        edges = np.append(0, ends)[bounds]
+        for i, text in enumerate(rows):
+            if split[i]:
+                chosen = [words[k] for k in order[np.unique(ranks[bounds[i]:bounds[i + 1]])[:TELLING_WORDS]]]
+            else:
+                own_words = list(set(text.split()))
+                chosen = [own_words[k] for k in np.argsort(-_telling([known[w] for w in own_words]), kind="stable")[:TELLING_WORDS]]
+            yield ids[edges[i]:edges[i + 1]].tobytes() + self.end, list({_word_hash(w) for w in chosen})
+
+
+def _telling(words: list[bytes]) -> np.ndarray:
+    """How rare words may be, from their ids alone: vocabularies list tokens from frequent to rare."""
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
+    total = np.append(0.0, np.cumsum(np.log(np.frombuffer(b"".join(words), "<u4") + 1.0)))
+    ends = np.cumsum(sizes)
+    return total[ends] - total[ends - sizes]
+
+
+def _word_hash(word: str) -> int:
+    """Equal for a word in any case and with any punctuation around it."""
+    return int.from_bytes(blake2b(re.sub(r"^\W+|\W+$", "", word).lower().encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 class _Known(dict):
     """The ids of a space and a word, by the word."""
 
@@ -88,13 +146,6 @@ class Corpus:
     mean_length: float
     spread: np.ndarray
 
-    def route(self, doc: np.ndarray) -> list[int]:
-        """The rarest token ids of a document that others have too, the rarest first."""
-        terms = np.unique(doc)
-        spread = self.spread[terms]
-        terms, spread = terms[spread > 1], spread[spread > 1]
-        return terms[np.argsort(spread, kind="stable")[:ROUTE_TERMS]].tolist()
-
 
 class Index:
     """A BM25 inverted index over the token ids of one shard."""
@@ -129,19 +180,18 @@ class Index:
 
 def related_order(docs: list[np.ndarray], corpus: Corpus, window: int, filled: int = 0) -> Iterator[int]:
     """Every document once, in the order in which a stream of full windows takes them."""
-    index, unused, ranked = Index(docs, corpus), np.ones(len(docs), bool), iter(())
-    current = 0
-    for _ in range(len(docs)):
+    index, unused = Index(docs, corpus), np.ones(len(docs), bool)
+    current, related = 0, np.zeros(len(docs))
+    for left in range(len(docs), 0, -1):
         unused[current] = False
         yield current
+        if left == 1:
+            return
         if filled + len(docs[current]) >= window:  # the window is full, and the rest of this one is the next seed
-            ranked = None
+            related = np.zeros(len(docs))
         filled = (filled + len(docs[current])) % window
-        if not unused.any():
-            return
-        if ranked is None or (current := next((i for i in ranked if unused[i]), -1)) < 0:
-            ranked = iter(np.argsort(-index.scores(current), kind="stable").tolist())
-            current = next(i for i in ranked if unused[i])
+        related += index.scores(current)
+        current = int(np.argmax(np.where(unused, related, -np.inf)))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int = 2048, end_id: int = 1,
@@ -159,21 +209,19 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     kind = docs.select(id_col).dtypes[0][1]
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, row = Encoder(tokenizer), TaskContext.get().partitionId() << 33
+        encode, row = Tokenizer(tokenizer, end_id), TaskContext.get().partitionId() << 33
         for batch in batches:
-            tokens = [np.append(encode(t or ""), np.uint32(end_id)).astype("<u4").tobytes() for t in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array(range(row, row + len(tokens)), pa.int64()), pa.array(tokens, pa.binary())],
-                                  names=["id", "row", "tokens"])
-            row += len(tokens)
-
-    encoded = stored(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(tokenize, f"id {kind}, row long, tokens binary"), "tokens")
+            done = 0
+            for part in parts(batch.column(1), PART_BYTES):
+                tokens, words = zip(*encode(part.cast(pa.large_string())))
+                yield pa.record_batch([batch.column(0).slice(done, len(part)), pa.array(range(row, row + len(part)), pa.int64()),
+                                       pa.array(tokens, pa.binary()), pa.array(words, pa.list_(pa.int64()))], names=["id", "row", "tokens", "words"])
+                done, row = done + len(part), row + len(part)
+
+    encoded = stored(docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
+        tokenize, f"id {kind}, row long, tokens binary, words array<long>"), "tokens")
     corpus = _corpus(encoded)
 
-    @arrow_udf("array<int>")
-    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([corpus.route(np.frombuffer(t, "<u4")) for t in batch.to_pylist()], pa.list_(pa.int32()))
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = _Writer(corpus, window, TaskContext.get().partitionId() << 33)
         ids, shard, size = [], [], 0
@@ -187,13 +235,27 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
                     ids, shard, size = [], [], 0
         yield writer.shard(ids, shard, id_col, last=True)
 
-    # the row's number splits even a large group of equal texts
+    parts_wanted = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        encoded.withColumn("route", route("tokens")).repartitionByRange("route", "row").sortWithinPartitions("route", "row")
-        .select("id", "tokens").mapInArrow(
+        encoded.select("id", "row", "tokens").join(_places(encoded, parts_wanted), "row")
+        .repartitionById(parts_wanted, "part").sortWithinPartitions("place").select("id", "tokens").mapInArrow(
             pack, f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"))
 
 
+def _places(encoded: DataFrame, parts_wanted: int) -> DataFrame:
+    """The partition of each document and its place there, in the order of the rarest words that it shares.
+
+    Only hashes of words travel here, so the order is known before any tokens move. The row's
+    number splits even a large group of equal texts.
+    """
+    words = encoded.select("row", F.explode("words").alias("word"))
+    spread = words.groupBy("word").agg(F.count("*").alias("n")).where("n > 1")
+    routes = words.join(spread, "word").groupBy("row").agg(
+        F.slice(F.array_sort(F.collect_list(F.struct("n", "word"))), 1, ROUTE_WORDS).alias("route"))
+    ordered = encoded.select("row").join(routes, "row", "left").repartitionByRange(parts_wanted, "route", "row").sortWithinPartitions("route", "row")
+    return stored(ordered.select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("place")), "places")
+
+
 def _corpus(encoded: DataFrame) -> Corpus:
     """Count all documents, their tokens, and the documents of each token id; the result is as large as the vocabulary."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,15 +42,15 @@ PART_BYTES = 1 << 22
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class Encoder:
-    """Token ids of texts under a byte-level tokenizer file, with a bounded memory of words.
+class Tokenizer:
+    """Token ids and telling words of many texts at once, under a byte-level tokenizer file.
 
     The vocabulary runs in ``tiktoken``, which gives the same ids several times faster. It
-    splits a text before each single space, so a text without longer white space can be
-    encoded word by word, and most words are known already.
+    splits a text before each single space, so the distinct words of many texts can be
+    encoded once, in one go. Texts with longer white space or control tokens are encoded whole.
     """
 
-    def __init__(self, path: str, known_words: int = 500_000) -> None:
+    def __init__(self, path: str, end_id: int) -> None:
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
@@ -59,65 +59,58 @@ class Encoder:
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
         ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
         self.encoding = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        self.whole = re.compile("|".join([r"\s\s", *map(re.escape, special)]))
-        self.known, self.known_words = _Known(self.encoding), known_words
-
-    def __call__(self, text: str) -> np.ndarray:
-        if self.whole.search(text):
-            return np.array(self.encoding.encode(text, allowed_special="all"), "<u4")
-        first, *words = text.split(" ")
-        if len(self.known) > self.known_words:
-            self.known.clear()
-        start = np.array(self.encoding.encode_ordinary(first), "<u4").tobytes()
-        return np.frombuffer(b"".join([start, *map(self.known.__getitem__, words)]), "<u4")
+        self.whole = re.compile("|".join([r"\s(?:\s|$)", *map(re.escape, special)]))
+        self.after_space = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)
+        self.after_space[[i for token, i in ranks.items() if token[:1] == b" "]] = True
+        self.end = np.array([end_id], "<u4").tobytes()
 
+    def encode(self, text: str, special: str | tuple = ()) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special=special or set(), disallowed_special=()).astype("<u4", copy=False)
 
-class Tokenizer:
-    """Token ids and telling words of many texts at once; each distinct word of a part is encoded once."""
-
-    def __init__(self, path: str, end_id: int) -> None:
-        self.encode, self.end = Encoder(path), np.array([end_id], "<u4").tobytes()
+    def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words that each follow a space, and how many each word has."""
+        if not words:
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        ids = self.encode(" " + " ".join(words))
+        return ids, np.diff(np.append(np.flatnonzero(self.after_space[ids]), len(ids)))
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
         """For each text its ids as little-endian 32-bit numbers, with the end id, and hashes of its telling words."""
         rows = [t or "" for t in texts.to_pylist()]
-        split = [not self.encode.whole.search(t) for t in rows]
+        split = [not self.whole.search(t) for t in rows]
         lists = pc.split_pattern(pa.array([t if s else "" for t, s in zip(rows, split)], pa.large_string()), " ")
-        bounds, coded = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
-        words, places = coded.dictionary.to_pylist(), coded.indices.to_numpy().astype(np.int64)
-        known = self.encode.known
-        if len(known) > self.encode.known_words:
-            known.clear()
-        pool = [known[w] for w in words]
-        telling = _telling(pool)
-        order = np.argsort(-telling, kind="stable")
+        bounds, pieces = lists.offsets.to_numpy(), lists.flatten()
+        later = np.ones(len(pieces), bool)
+        later[bounds[:-1]] = False  # the first word of a text has no space before it
+        coded = pieces.filter(pa.array(later)).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        tokens, sizes = self._words(words)
+        order = np.argsort(-_telling(tokens, sizes), kind="stable")
         rank = np.empty(len(words), np.int64)
         rank[order] = np.arange(len(words))
-        ranks = rank[places]
-        # the first word of a text has no space before it; a text that can't be split is all in its first word
-        places[bounds[:-1]] = len(words) + np.arange(len(rows))
-        pool += [self.encode(t if not s else t.split(" ", 1)[0]).tobytes() for t, s in zip(rows, split)]
-        tokens = np.frombuffer(b"".join(pool), "<u4")
-        sizes = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
+        places = np.empty(len(pieces), np.int64)
+        places[later] = coded.indices.to_numpy()
+        ranks = rank[places[later]]
+        # a text that can't be split is all in its first word
+        places[~later] = len(words) + np.arange(len(rows))
+        first = [self.encode(t.split(" ", 1)[0]) if s else self.encode(t, "all") for t, s in zip(rows, split)]
+        tokens, sizes = np.concatenate([tokens, *first]), np.append(sizes, [len(f) for f in first]).astype(np.int64)
         own = sizes[places]
         ends = np.cumsum(own)
-        shift = (np.cumsum(sizes) - sizes)[places] - (ends - own)
-        ids = tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(shift, own)]
+        ids = tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[places] - (ends - own), own)]
         edges = np.append(0, ends)[bounds]
         for i, text in enumerate(rows):
             if split[i]:
-                chosen = [words[k] for k in order[np.unique(ranks[bounds[i]:bounds[i + 1]])[:TELLING_WORDS]]]
+                chosen = [words[k] for k in order[np.unique(ranks[bounds[i] - i:bounds[i + 1] - i - 1])[:TELLING_WORDS]]]
             else:
-                own_words = list(set(text.split()))
-                chosen = [own_words[k] for k in np.argsort(-_telling([known[w] for w in own_words]), kind="stable")[:TELLING_WORDS]]
+                own_words = sorted(set(text.split()))
+                chosen = [own_words[k] for k in np.argsort(-_telling(*self._words(own_words)), kind="stable")[:TELLING_WORDS]]
             yield ids[edges[i]:edges[i + 1]].tobytes() + self.end, list({_word_hash(w) for w in chosen})
 
 
-def _telling(words: list[bytes]) -> np.ndarray:
+def _telling(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """How rare words may be, from their ids alone: vocabularies list tokens from frequent to rare."""
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) // 4
-    total = np.append(0.0, np.cumsum(np.log(np.frombuffer(b"".join(words), "<u4") + 1.0)))
-    ends = np.cumsum(sizes)
+    total, ends = np.append(0.0, np.cumsum(np.log(tokens + 1.0))), np.cumsum(sizes)
     return total[ends] - total[ends - sizes]
 
 
@@ -126,18 +119,6 @@ def _word_hash(word: str) -> int:
     return int.from_bytes(blake2b(re.sub(r"^\W+|\W+$", "", word).lower().encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-class _Known(dict):
-    """The ids of a space and a word, by the word."""
-
-    def __init__(self, encoding: tiktoken.Encoding) -> None:
-        super().__init__()
-        self.encode = encoding.encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = np.array(self.encode(" " + word), "<u4").tobytes()
-        return ids
-
-
 @dataclass
 class Corpus:
     """What BM25 needs to know of all documents: their number and mean length, and how many have each token id."""

@@ -62,7 +62,7 @@ class Tokenizer:
         self.whole = re.compile("|".join([r"\s(?:\s|$)", *map(re.escape, special)]))
         self.after_space = np.zeros(max([*ranks.values(), *special.values()]) + 1, bool)
         self.after_space[[i for token, i in ranks.items() if token[:1] == b" "]] = True
-        self.end = np.array([end_id], "<u4").tobytes()
+        self.end = np.array([end_id], "<u4")
 
     def encode(self, text: str, special: str | tuple = ()) -> np.ndarray:
         return self.encoding.encode_to_numpy(text, allowed_special=special or set(), disallowed_special=()).astype("<u4", copy=False)
@@ -75,7 +75,7 @@ class Tokenizer:
         return ids, np.diff(np.append(np.flatnonzero(self.after_space[ids]), len(ids)))
 
     def __call__(self, texts: pa.Array) -> Iterator[tuple[bytes, list[int]]]:
-        """For each text its ids as little-endian 32-bit numbers, with the end id, and hashes of its telling words."""
+        """For each text its ids with the end id, as ``_read`` takes them, and hashes of its telling words."""
         rows = [t or "" for t in texts.to_pylist()]
         split = [not self.whole.search(t) for t in rows]
         lists = pc.split_pattern(pa.array([t if s else "" for t, s in zip(rows, split)], pa.large_string()), " ")
@@ -105,7 +105,17 @@ class Tokenizer:
             else:
                 own_words = sorted(set(text.split()))
                 chosen = [own_words[k] for k in np.argsort(-_telling(*self._words(own_words)), kind="stable")[:TELLING_WORDS]]
-            yield ids[edges[i]:edges[i + 1]].tobytes() + self.end, list({_word_hash(w) for w in chosen})
+            yield _written(np.append(ids[edges[i]:edges[i + 1]], self.end)), list({_word_hash(w) for w in chosen})
+
+
+def _written(ids: np.ndarray) -> bytes:
+    """Ids as bytes, after one that tells how many each id takes: two where all are small enough, else four."""
+    width = 2 if ids.max(initial=0) < 1 << 16 else 4
+    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+
+
+def _read(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
 
 
 def _telling(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -209,7 +219,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
         for batch in batches:
             for name, tokens in zip(batch.column(0), batch.column(1).to_pylist()):
                 ids.append(name)
-                shard.append(np.frombuffer(tokens, "<u4"))
+                shard.append(_read(tokens))
                 size += len(shard[-1])
                 if len(shard) == SHARD_DOCUMENTS or size > SHARD_TOKENS:
                     yield writer.shard(ids, shard, id_col)
@@ -243,11 +253,12 @@ def _corpus(encoded: DataFrame) -> Corpus:
         spread, docs, length = np.zeros(1 << 16, np.int64), 0, 0
         for batch in batches:
             for tokens in batch.column(0).to_pylist():
-                terms = np.unique(np.frombuffer(tokens, "<u4"))
+                ids = _read(tokens)
+                terms = np.unique(ids)
                 if terms[-1] >= len(spread):
                     spread = np.append(spread, np.zeros(int(terms[-1]) + 1, np.int64))
                 spread[terms] += 1
-                docs, length = docs + 1, length + len(tokens) // 4
+                docs, length = docs + 1, length + len(ids)
         terms = np.flatnonzero(spread)
         yield pa.record_batch({"term": pa.array([-2, -1, *terms.tolist()], pa.int64()), "n": pa.array([docs, length, *spread[terms].tolist()], pa.int64())})
 

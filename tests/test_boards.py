@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from boardwise.operators.fold import fold_departures, upsert_departures
 from boardwise.operators.shred import dedupe_sightings, parse_boards, read_boards
 from boardwise.plans import jobs
+from boardwise.sources.boards import spread_polls
 from tests.boards import BRUSSELS, NOON, board, entry, polls
 
 
@@ -73,3 +75,10 @@ def test_load_in_batches_and_replayed(spark, tmp_path):
     row, = jobs.read_warehouse(spark, str(tmp_path)).departures.collect()
     assert (row["delay_seconds"], row["observation_count"], row["station_id"]) == (240, 4, BRUSSELS["id"])
     assert NOON == int(row["scheduled_departure_utc"].timestamp())
+
+
+def test_polls_of_one_file_are_parsed_by_several_tasks(spark):
+    one_file = polls(spark, *[board(entry(time=NOON + 60 * i)) for i in range(12)]).coalesce(1)
+    per_task = parse_boards(one_file).groupBy(F.spark_partition_id()).count()
+    assert per_task.count() > 1 and per_task.agg(F.sum("count")).first()[0] == 12
+    assert spread_polls(one_file, per_task=1).rdd.getNumPartitions() == 12

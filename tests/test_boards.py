@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from boardwise.functions.columns import clean_text, country_from_uic, epoch_to_utc, uic_from_station_id
 from boardwise.operators.fold import fold_departures, upsert_departures
 from boardwise.operators.shred import dedupe_sightings, parse_boards, read_boards
 from boardwise.plans import jobs
@@ -82,3 +83,9 @@ def test_polls_of_one_file_are_parsed_by_several_tasks(spark):
     per_task = parse_boards(one_file).groupBy(F.spark_partition_id()).count()
     assert per_task.count() > 1 and per_task.agg(F.sum("count")).first()[0] == 12
     assert spread_polls(one_file, per_task=1).rdd.getNumPartitions() == 12
+
+
+def test_cleaned_values_are_computed_once(spark):
+    assert str(clean_text("name", 5)).count("btrim") == 1
+    assert str(country_from_uic(uic_from_station_id(clean_text("id", 24)))).count("btrim") == 3
+    assert str(epoch_to_utc("time")).count("btrim") == 1

@@ -205,7 +205,7 @@ def _term_numbers(docs: DataFrame, sample: int = 1024) -> dict[str, int]:
                     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
                     least[lang] = np.unique(np.concatenate([least.get(lang, hashes[:0]), hashes]))[:sample]
         for lang, hashes in least.items():
-            yield pa.record_batch({"lang": [lang] * len(hashes), "hash": (hashes >> np.uint64(1)).astype(np.int64)})
+            yield pa.record_batch({"lang": pa.array([lang] * len(hashes), pa.string()), "hash": (hashes >> np.uint64(1)).astype(np.int64)})
 
     each = Window.partitionBy("lang").orderBy("hash")
     found = (

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from boardwise.functions.columns import clean_text, country_from_uic, epoch_to_utc, uic_from_station_id
-from boardwise.operators.fold import fold_departures, upsert_departures
+from boardwise.operators.fold import fold_departures, gather_sightings, upsert_departures
 from boardwise.operators.shred import dedupe_sightings, parse_boards, read_boards
 from boardwise.plans import jobs
 from boardwise.sources.boards import spread_polls
@@ -35,6 +35,13 @@ def test_last_entry_of_a_payload_wins(spark):
     assert (row["pos"], row["delay_seconds"], row["platform_code"]) == (1, 120, None)
 
 
+def test_more_sightings_are_folded_in_more_tasks(spark):
+    trains = [f"BE.NMBS.IC{n}" for n in range(40)]
+    seen = gather_sightings(sightings(spark, *[board(*map(entry, trains))] * 5), per_task=10)
+    places = seen.select("vehicle_id", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(places) == len(trains) and seen.rdd.getNumPartitions() == 20
+
+
 def test_unusable_entries_are_left_out(spark):
     bodies = board("scalar", entry(time="soon"), entry(vehicleinfo={}, vehicle=""), entry("kept"))
     assert [r["vehicle_id"] for r in sightings(spark, bodies).collect()] == ["kept"]

@@ -129,7 +129,10 @@ def read_warehouse(spark: SparkSession, root: str) -> StoredWarehouse:
 
 
 def _set_aside(polls: DataFrame, parsed: DataFrame, root: str, batch: str) -> None:
-    _write_partitions(rejected_polls(polls, parsed).withColumn("batch", F.lit(batch)), _path(root, "quarantine"), ["batch"])
+    rejected = parsed.where("not accepted").persist()
+    rejected.count()  # once their size is known, a few rejected polls go to the payloads instead of all payloads to them
+    _write_partitions(rejected_polls(polls, rejected).withColumn("batch", F.lit(batch)), _path(root, "quarantine"), ["batch"])
+    rejected.unpersist()
 
 
 def quarantine_polls(spark: SparkSession, polls: DataFrame, root: str, batch_id: str | int | None = None) -> None:
@@ -174,8 +177,6 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
     parsed = parsed.persist()
     try:
         accepted = parsed.where("accepted")
-        facts = run_facts(parsed).withColumn("batch", F.lit(batch))
-        _write_partitions(facts, _path(root, "log", "run_facts"), ["batch"])
         _set_aside(polls, parsed, root, batch)
         dates = _merge_departures(spark, root, dedupe_sightings(accepted, tz))
         station_rows = extract_stations(accepted)
@@ -195,6 +196,9 @@ def ingest_boards(spark: SparkSession, polls: DataFrame, root: str,
         platforms.write.mode("overwrite").parquet(_path(root, "platforms"))
         counts = parsed.agg(F.count(F.lit(1)).alias("polls"),
                             F.count_if("accepted").alias("accepted")).first()
+        # Last, as only runs named here are skipped later: a load that dies midway can run again under any id.
+        # Spark also drops a cached table when files that it was read from change, and the parse depends on this log.
+        _write_partitions(run_facts(parsed).withColumn("batch", F.lit(batch)), _path(root, "log", "run_facts"), ["batch"])
         return {"batch": batch, "polls": counts["polls"], "accepted": counts["accepted"],
                 "dates": [str(d) for d in dates]}
     finally:

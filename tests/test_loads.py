@@ -5,6 +5,9 @@ from __future__ import annotations
 import json
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql.functions import udf
+
 from boardwise import schemas
 from boardwise.operators.catalogue import catalogue_runs
 from boardwise.operators.derive import date_dimension, hour_dimension
@@ -88,6 +91,31 @@ def test_interleaved_batches_equal_one_load(spark, tmp_path):
     assert (ic.delay_seconds, ic.platform_code, ic.occupancy, ic.observation_count, ic.delay_first_seen_s) == (60, "3", "high", 6, 60)
 
 
+def test_a_load_that_dies_midway_can_run_again(spark, tmp_path, monkeypatch):
+    landed, root = polls(spark, *sightings_of_a_day()), str(tmp_path)
+    with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
+        broken.setattr(jobs, "_merge_vehicles", lambda *_: 1 / 0)
+        jobs.ingest_boards(spark, landed, root)
+    assert jobs.ingest_boards(spark, landed, root)["accepted"] == 6
+    stored = jobs.read_warehouse(spark, root)
+    assert {r.vehicle_id for r in stored.vehicles.collect()} == {"BE.NMBS.IC1", "BE.NMBS.L2"}
+    assert {(r.vehicle_id, r.observation_count) for r in stored.departures.collect()} == {("BE.NMBS.IC1", 6), ("BE.NMBS.L2", 3)}
+
+
+def test_a_later_batch_is_parsed_once(spark, tmp_path):
+    every = polls(spark, *[board(entry())] * 20)
+    jobs.ingest_boards(spark, every.where("run_id <= 10"), str(tmp_path))
+    read = spark.sparkContext.accumulator(0)
+
+    @udf("string")
+    def counted(payload):
+        read.add(1)
+        return payload
+
+    jobs.ingest_boards(spark, every.where("run_id > 10").withColumn("payload", counted("payload")), str(tmp_path))
+    assert read.value <= 10
+
+
 def test_rejected_polls_are_set_aside_until_repaired(spark, tmp_path):
     long = "9" * 20
     bodies = [board(entry()), "", "[]", board(stationinfo={}), board(entry(delay=long), entry("BE.NMBS.L2", delay="3000000000"), entry("BE.NMBS.L3", delay="-" + long))]

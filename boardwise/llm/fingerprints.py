@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -162,11 +161,13 @@ def likenesses(left: list[str | None], right: list[str | None]) -> np.ndarray:
 
 
 def text_fingerprint(text: Column) -> Column:
-    """The fingerprint of a whole text, as a string. A null text counts as an empty one."""
+    """The fingerprint of a whole text, as a string. A null text counts as an empty one.
+
+    Several fingerprints in one ``select`` share a Python worker, as the function isn't one of iterators.
+    """
     @arrow_udf("string")
-    def fingerprint(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield pa.array([p for at in range(0, len(batch), 500) for p in fingerprints(batch[at:at + 500].to_pylist())], pa.string())
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array([p for at in range(0, len(texts), 500) for p in fingerprints(texts[at:at + 500].to_pylist())], pa.string())
 
     return fingerprint(text)
 
@@ -174,9 +175,8 @@ def text_fingerprint(text: Column) -> Column:
 def fingerprint_likeness(left: Column, right: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1; not a number if one is null."""
     @arrow_udf("double")
-    def compare(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for a, b in pairs:
-            parts = [likenesses(a[at:at + 500].to_pylist(), b[at:at + 500].to_pylist()) for at in range(0, len(a), 500)]
-            yield pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        parts = [likenesses(a[at:at + 500].to_pylist(), b[at:at + 500].to_pylist()) for at in range(0, len(a), 500)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]), pa.float64())
 
     return compare(left, right)

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ SHARD_TOKENS = 4_000_000
 TELLING_WORDS = 16
 ROUTE_WORDS = 6
 PART_BYTES = 1 << 22
+_HEAD = struct.Struct("<QB")
 
 
 #: How the byte-level vocabulary splits text into pieces before merging bytes.
@@ -109,13 +111,17 @@ class Tokenizer:
 
 
 def _written(ids: np.ndarray) -> bytes:
-    """Ids as bytes, after one that tells how many each id takes: two where all are small enough, else four."""
+    """Ids as compressed bytes, after their number and how many bytes each takes: two where all are small enough, else four.
+
+    Tokens are stored and shuffled several times, so they are compressed here, once.
+    """
     width = 2 if ids.max(initial=0) < 1 << 16 else 4
-    return bytes([width]) + ids.astype(f"<u{width}").tobytes()
+    return _HEAD.pack(len(ids), width) + pa.compress(ids.astype(f"<u{width}").tobytes(), "zstd", asbytes=True)
 
 
 def _read(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype("<u4")
+    number, width = _HEAD.unpack_from(data)
+    return np.frombuffer(pa.decompress(data[_HEAD.size:], number * width, "zstd"), f"<u{width}").astype("<u4")
 
 
 def _telling(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:

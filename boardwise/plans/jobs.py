@@ -114,7 +114,8 @@ def read_warehouse(spark: SparkSession, root: str) -> StoredWarehouse:
         found = read_or_none(spark, _path(root, name))
         if found is not None:
             return found
-        empty = build_warehouse(NoTables(spark), persist=False)
+        raw = NoTables(spark)
+        empty = build_warehouse(raw, persist=False, parsed=parse_boards(raw.board_polls()))
         return spark.createDataFrame([], empty.table(name).schema)
 
     dep = table("departures").select(*schemas.DEPARTURE_COLUMNS)

@@ -9,7 +9,8 @@ from boardwise.functions.columns import clean_text, country_from_uic, epoch_to_u
 from boardwise.operators.fold import fold_departures, gather_sightings, upsert_departures
 from boardwise.operators.shred import dedupe_sightings, parse_boards, read_boards
 from boardwise.plans import jobs
-from boardwise.sources.boards import spread_polls
+from boardwise.plans.warehouse import build_warehouse
+from boardwise.sources.boards import NoTables, spread_polls
 from tests.boards import BRUSSELS, NOON, board, entry, polls
 
 
@@ -55,6 +56,19 @@ def revisions():
     return [board(entry(delay=d, occupancy={"name": o}, canceled=str(int(i == 1)))) for i, (d, o) in enumerate(zip(DELAYS, occupied))]
 
 
+class Landed(NoTables):
+    """Only made-up polls have landed."""
+
+    def board_polls(self):
+        return polls(self.spark, *revisions())
+
+
+def test_warehouse_reads_the_parse_from_files_and_not_from_memory(spark):
+    wh = build_warehouse(Landed(spark))
+    assert not wh.parsed.is_cached and len(wh.parsed.inputFiles()) > 0
+    assert (wh.parsed.count(), wh.departures.count()) == (4, 1)
+
+
 def test_fold_keeps_the_first_and_the_latest(spark):
     row, = fold_departures(sightings(spark, *revisions())).collect()
     assert (row["delay_first_seen_s"], row["delay_seconds"], row["observation_count"]) == (0, 240, 4)

@@ -1,11 +1,12 @@
 """Near-duplicate documents: MinHash signatures matched by a multi-index Hamming join.
 
-A document's signature holds ``CHUNKS * CHUNK`` MinHash values of 16 bits. Two
-signatures that differ in at most ``2 * CHUNKS - 1`` values must, by the pigeonhole
-principle, have a chunk with at most one difference. So every chunk is indexed once
-for each position that may differ, under the other values; all pairs within that
-distance meet under some key. At a similarity of 0.8, a pair misses every key with a
-probability of about 0.00004.
+A document's signature holds ``CHUNKS * CHUNK`` MinHash values. Two signatures that
+differ in at most ``CHUNKS - 1`` values must, by the pigeonhole principle, have an equal
+chunk. So every chunk is indexed under a hash of its values; all pairs within that
+distance meet under some key, and most that are further apart do too: at a similarity
+of 0.8, a pair misses every key with a probability of about 0.00003. The chunks are long,
+because the texts that meet without being similar grow with the square of the corpus. At
+a similarity of 0.3, one pair in 40 meets.
 
 Pairs that meet are confirmed on their whole shingle sets. Groups of copies never
 expand into all pairs:
@@ -36,10 +37,10 @@ from boardwise.llm.components import connected_components
 from boardwise.llm.stored import stored
 from boardwise.llm.words import hash_words, mix, shingles, slices
 
-CHUNKS = 6
-CHUNK = 4
-PARITIES = 512
-_MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, CHUNKS * CHUNK, dtype=np.uint64) | np.uint64(1)
+CHUNKS = 34
+CHUNK = 6
+PARITIES = 1024
+_MULTIPLIERS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, (CHUNKS, CHUNK), dtype=np.uint64) | np.uint64(1)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5,
@@ -56,12 +57,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     percent = round(100 * similarity)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sketches = stored(docs.mapInArrow(
-        _sketcher(shingle_words), "id long, n long, digest binary, signature binary, parities array<long>"), "sketches")
+        _sketcher(shingle_words), "id long, n long, digest binary, keys array<long>, parities array<long>"), "sketches")
     classes = stored(
         sketches.where("n > 0 and id is not null").groupBy("digest").agg(
-            F.min("id").alias("id"), F.first("n").alias("n"), F.first("signature").alias("signature"),
-            F.first("parities").alias("parities"))
-        .mapInArrow(_with_keys, "digest binary, id long, n long, parities array<long>, keys array<long>"), "classes")
+            F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys"),
+            F.first("parities").alias("parities")), "classes")
 
     keys = classes.select("id", F.explode("keys").alias("key"))
     # id ^ key orders the members of each key differently, so the keys differ in their hubs
@@ -140,11 +140,14 @@ def _sketcher(size: int):
                 n = np.diff(bounds)
                 full = n > 0
                 at = bounds[:-1][full]
-                signature = np.zeros((len(n), CHUNKS * CHUNK), np.uint16)
+                keys = np.zeros((len(n), CHUNKS), np.uint64)
                 digest = np.zeros((len(n), 2), np.uint64)
                 if len(at):
-                    for k, m in enumerate(_MULTIPLIERS):
-                        signature[full, k] = mix(np.minimum.reduceat(sets * m, at)) >> np.uint64(48)
+                    for chunk, multipliers in enumerate(_MULTIPLIERS):
+                        key = np.full(len(at), chunk, np.uint64)
+                        for m in multipliers:
+                            key = mix(key * np.uint64(65537) + np.minimum.reduceat(sets * m, at))
+                        keys[full, chunk] = key
                     digest[full, 0] = np.add.reduceat(sets, at)
                     digest[full, 1] = np.add.reduceat(mix(sets), at)
                 buckets = np.repeat(np.arange(len(n)) * PARITIES, n) + (mix(sets) >> np.uint64(32)).astype(np.int64) % PARITIES
@@ -152,27 +155,11 @@ def _sketcher(size: int):
                 yield pa.record_batch({
                     "id": part.column("id"), "n": pa.array(n, pa.int64()),
                     "digest": pa.array([d.tobytes() if f else None for d, f in zip(digest, full)], pa.binary()),
-                    "signature": pa.array([s.tobytes() for s in signature], pa.binary()),
+                    "keys": _lists(keys.view(np.int64).ravel(), CHUNKS),
                     "parities": _lists(np.packbits(odd).view(np.int64), PARITIES // 64)})
     return sketch
 
 
-def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each signature into keys: for each chunk and each position in it that may differ, a hash of the other values."""
-    for batch in batches:
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16)
-        values = values.reshape(batch.num_rows, CHUNKS, CHUNK).astype(np.uint64)
-        keys = np.empty((batch.num_rows, CHUNKS, CHUNK), np.uint64)
-        for chunk in range(CHUNKS):
-            for gap in range(CHUNK):
-                key = np.full(batch.num_rows, chunk * CHUNK + gap, np.uint64)
-                for place in range(CHUNK):
-                    if place != gap:
-                        key = mix(key * np.uint64(65537) + values[:, chunk, place])
-                keys[:, chunk, gap] = key
-        yield batch.drop_columns(["signature"]).append_column("keys", _lists(keys.view(np.int64).ravel(), CHUNKS * CHUNK))
-
-
 def _lists(values: np.ndarray, length: int) -> pa.ListArray:
     """Lists of ``length`` values each."""
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, dtype=np.int32), values)

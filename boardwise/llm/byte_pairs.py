@@ -28,7 +28,7 @@ from boardwise.llm.terms import gather
 
 #: How the byte-level vocabulary splits text into words before merging bytes.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20  # encoding takes about 35 times as much memory on the way
 _NONE = -1
 
 

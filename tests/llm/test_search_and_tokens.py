@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from boardwise.llm.byte_pairs import byte_pairs, decode_text, default_vocabulary, encode_text
+from boardwise.llm.byte_pairs import _parts, byte_pairs, decode_text, default_vocabulary, encode_text
 from boardwise.llm.lexical_search import search
 from boardwise.llm.source_divergence import source_divergence
 from tests.llm import plain
@@ -82,6 +82,13 @@ def test_encoding_equals_merging_pair_by_pair(spark):
         assert row.text == library.decode(ids, skip_special_tokens=False)
 
 
+def test_texts_are_encoded_in_small_parts():
+    texts = pa.array(["some words " * 100] * 6000)
+    parts = list(_parts(texts))
+    assert pa.concat_arrays(parts).equals(texts)
+    assert max(part.nbytes for part in parts) < 1_200_000
+
+
 def test_decoding_partial_characters_and_unknown_ids():
     pairs = byte_pairs(default_vocabulary())
     ids, bounds = pairs.encode(pa.array(["漢字"]))
